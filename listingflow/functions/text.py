@@ -63,3 +63,7 @@ def collapse_ws(c) -> Column:
 def non_empty(c) -> Column:
     """True when a raw value is neither NULL nor ""."""
     return F.coalesce(F.length(col_of(c)) > 0, F.lit(False))
+
+
+# The white-space set as a SQL expression, for reference SQL over the tables.
+WHITESPACE_SQL = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"

@@ -94,3 +94,40 @@ def summarize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaning stage over every record, before de-duplication by URL."""
     return clean.distinct_records(clean.clean_jobs(_records(spark, data_dir), AS_OF))
+
+
+def _clean_sql(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL OR {col} = '' THEN NULL ELSE trim({col}, {WS}) END"
+
+
+def _join_sql(col: str, sep: str) -> str:
+    return (f"CASE WHEN {col} IS NULL OR len({col}) = 0 THEN NULL ELSE array_to_string("
+            f"list_transform(list_filter({col}, lambda x: x IS NOT NULL), lambda x: trim(x, {WS})), {sep}) END")
+
+
+WS = text.WHITESPACE_SQL
+
+VALID_JOBS_SQL = """
+SELECT DISTINCT record_id, batch_id, url, title
+FROM job_records
+WHERE url <> '' AND title <> ''
+"""
+
+CLEAN_TEXT_FIELDS_SQL = f"""
+SELECT DISTINCT record_id, {_clean_sql('url')} AS url, {_clean_sql('title')} AS title,
+       {_clean_sql('company')} AS company, {_clean_sql('location')} AS location,
+       {_clean_sql('job_type')} AS job_type, {_clean_sql('email')} AS email
+FROM job_records
+"""
+
+FLATTEN_CATEGORIES_SQL = f"""
+SELECT DISTINCT record_id, {_join_sql('category', "', '")} AS category FROM job_records
+"""
+
+ASSEMBLE_DESCRIPTION_SQL = f"""
+SELECT DISTINCT record_id, {_join_sql('description', 'chr(10)')} AS description FROM job_records
+"""
+
+NORMALIZE_PHONES_SQL = f"""
+SELECT DISTINCT record_id, replace({_clean_sql('phone')}, ' ', '-') AS phone FROM job_records
+"""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions import contacts, html, urls
-from listingflow.functions.text import strip_ws
+from listingflow.functions.text import WHITESPACE_SQL, strip_ws
 from listingflow.operators import clean, extract
+from listingflow.plans.pages import canonical_sql
 from listingflow.sources import tables
 
 BLOCKED_THRESHOLD = 0.05
@@ -160,3 +161,49 @@ def crawl_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~ok).alias("failed"),
         F.count_distinct("url").alias("distinct_urls"))
 
+
+
+CRAWL_DEPTH_PROFILE_SQL = """
+SELECT depth, page_type, count(*) AS fetches,
+       count(*) FILTER (WHERE http_status BETWEEN 200 AND 299) AS ok,
+       count(*) FILTER (WHERE http_status IS NULL OR http_status NOT BETWEEN 200 AND 299) AS failed,
+       count(DISTINCT url) AS distinct_urls
+FROM captures GROUP BY depth, page_type
+"""
+
+URL_SPELLING_VARIANTS_SQL = f"""
+WITH f AS (SELECT url, sha1({canonical_sql('url')}) AS fingerprint FROM captures)
+SELECT fingerprint, list_sort(list(DISTINCT url)) AS spellings, count(*) AS captures
+FROM f GROUP BY fingerprint HAVING count(DISTINCT url) >= 2
+"""
+
+JOBS_PER_CATEGORY_DAY_SQL = """
+WITH n AS (
+  SELECT unnest(list_distinct(string_split(category, ', '))) AS category, published_date
+  FROM stored_jobs WHERE category IS NOT NULL
+)
+SELECT category, published_date, count(*) AS jobs FROM n GROUP BY category, published_date
+"""
+
+EDITED_ADS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT record_id, trim(url, {WHITESPACE_SQL}) AS url, trim(title, {WHITESPACE_SQL}) AS title
+  FROM job_records WHERE url <> '' AND title <> ''
+)
+SELECT url, arg_min(title, record_id) AS first_title, arg_max(title, record_id) AS last_title,
+       count(DISTINCT title) AS versions, count(*) AS records
+FROM r GROUP BY url HAVING count(DISTINCT title) >= 2
+"""
+
+COMPANY_NAME_VARIANTS_SQL = f"""
+WITH names AS (
+  SELECT company FROM (SELECT DISTINCT record_id, company FROM job_records)
+  UNION ALL SELECT company FROM stored_jobs
+),
+k AS (
+  SELECT company, lower(trim(company, {WHITESPACE_SQL})) AS key FROM names
+  WHERE company <> '' AND trim(company, {WHITESPACE_SQL}) <> ''
+)
+SELECT key, list_sort(list(DISTINCT company)) AS spellings, count(*) AS rows
+FROM k GROUP BY key HAVING count(DISTINCT company) >= 2
+"""

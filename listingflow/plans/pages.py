@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions import urls
-from listingflow.functions.text import strip_ws
+from listingflow.functions.text import WHITESPACE_SQL, strip_ws
 from listingflow.operators import crawl, extract
 from listingflow.session import work_dir
 from listingflow.sources import tables
@@ -126,3 +126,74 @@ def classify_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed capture with exactly one failure label."""
     _, failed = tables.split_captures(tables.captures(spark, data_dir))
     return crawl.classify_failures(failed)
+
+
+def canonical_sql(col: str) -> str:
+    """The canonical URL rule as a DuckDB expression over column ``col``."""
+    nf = f"split_part({col}, '#', 1)"
+    head = f"(CASE WHEN strpos({nf}, '?') > 0 THEN substr({nf}, 1, strpos({nf}, '?') - 1) ELSE {nf} END)"
+    query = f"(CASE WHEN strpos({nf}, '?') > 0 THEN substr({nf}, strpos({nf}, '?') + 1) ELSE '' END)"
+    pieces = f"list_sort(list_filter(string_split({query}, '&'), lambda p: p <> ''))"
+    query_part = f"(CASE WHEN len({pieces}) > 0 THEN '?' || array_to_string({pieces}, '&') ELSE '' END)"
+    scheme = f"regexp_extract({head}, '^([^:/?#]+)://', 1)"
+    after = f"substr({head}, length({scheme}) + 4)"
+    host = f"(CASE WHEN strpos({after}, '/') > 0 THEN substr({after}, 1, strpos({after}, '/') - 1) ELSE {after} END)"
+    path = f"(CASE WHEN strpos({after}, '/') > 0 THEN substr({after}, strpos({after}, '/')) ELSE '' END)"
+    with_auth = (f"lower({scheme}) || '://' || lower({host}) || "
+                 f"(CASE WHEN {path} = '' THEN '/' ELSE {path} END) || {query_part}")
+    return (f"(CASE WHEN regexp_matches({nf}, '^[^:/?#]+://') THEN {with_auth} "
+            f"ELSE {head} || {query_part} END)")
+
+
+SCAN_CAPTURES_SQL = """
+SELECT capture_id, batch_id, url, page_type,
+       coalesce(http_status BETWEEN 200 AND 299, false) AS ok
+FROM captures
+"""
+
+ROUTE_PAGES_SQL = """
+SELECT capture_id,
+       CASE page_type WHEN 'main_page' THEN 'main' WHEN 'category_page' THEN 'listing' ELSE 'ad' END AS route
+FROM captures
+WHERE http_status BETWEEN 200 AND 299 AND page_type IN ('main_page', 'category_page', 'job_page')
+"""
+
+CLASSIFY_FAILURES_SQL = """
+SELECT capture_id, url, page_type,
+       CASE WHEN http_status = 404 THEN 'not_found'
+            WHEN http_status IN (403, 429) THEN 'blocked'
+            WHEN http_status IS NOT NULL THEN 'http_error'
+            WHEN error_kind = 'timeout' THEN 'timeout'
+            ELSE 'unknown' END AS label
+FROM captures
+WHERE http_status IS NULL OR http_status NOT BETWEEN 200 AND 299
+"""
+
+FINGERPRINT_URLS_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT url FROM (
+    SELECT url FROM captures UNION ALL SELECT parent_url FROM captures
+    UNION ALL SELECT url FROM visit_log UNION ALL SELECT parent_url FROM visit_log
+  ) WHERE url IS NOT NULL
+)
+SELECT url, {canonical_sql('url')} AS canonical, sha1({canonical_sql('url')}) AS fingerprint FROM u
+"""
+
+
+def _param_sql(name: str) -> str:
+    query = "regexp_extract(url, '^[^?#]*\\?([^#]*)', 1)"
+    values = (f"list_transform(list_filter(string_split({query}, '&'), "
+              f"lambda p: strpos(p, '=') > 0 AND url_decode(replace(split_part(p, '=', 1), '+', ' ')) = '{name}'), "
+              f"lambda p: url_decode(replace(substr(p, strpos(p, '=') + 1), '+', ' ')))")
+    return f"list_filter({values}, lambda v: trim(v, {WHITESPACE_SQL}) <> '')[1]"
+
+
+LISTING_PARAMS_SQL = f"""
+SELECT capture_id,
+       coalesce({_param_sql('filters')}, '-') AS category,
+       CASE WHEN {_param_sql('page')} IS NULL THEN 1
+            WHEN regexp_matches(trim({_param_sql('page')}, {WHITESPACE_SQL}), '^[+-]?[0-9]{{1,10}}$')
+              THEN TRY_CAST(trim({_param_sql('page')}, {WHITESPACE_SQL}) AS INTEGER)
+            END AS page_number
+FROM captures WHERE page_type = 'category_page'
+"""

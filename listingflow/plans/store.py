@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingflow.functions.text import WHITESPACE_SQL
 from listingflow.operators import clean, extract, load, report, store
 from listingflow.session import work_dir
 from listingflow.sources import tables
@@ -103,3 +104,69 @@ def extract_and_load_ads(spark: SparkSession, captures: DataFrame, stored: DataF
     store.write_export(added, export_path)
     checked.unpersist()
     return added.select(*store.STORE_COLUMNS, "capture_id"), store_path
+
+
+_WS = WHITESPACE_SQL
+
+_WINNERS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT record_id, batch_id, trim(url, {_WS}) AS url
+  FROM job_records WHERE url <> '' AND title <> ''
+)
+SELECT url, min(record_id) AS record_id, arg_min(batch_id, record_id) AS batch_id,
+       count(*) AS copies
+FROM v GROUP BY url
+"""
+
+FIRST_JOB_PER_URL_SQL = _WINNERS_SQL
+
+NEW_JOBS_SQL = f"""
+WITH w AS ({_WINNERS_SQL})
+SELECT url, record_id, batch_id FROM w
+WHERE url NOT IN (SELECT url FROM stored_jobs)
+"""
+
+ASSIGN_JOB_IDS_SQL = f"""
+WITH w AS ({_WINNERS_SQL}),
+n AS (SELECT url, record_id FROM w WHERE url NOT IN (SELECT url FROM stored_jobs))
+SELECT url, record_id,
+       (SELECT coalesce(max(id), 0) FROM stored_jobs) + row_number() OVER (ORDER BY record_id) AS id
+FROM n
+"""
+
+COMPANY_COUNTS_SQL = """
+SELECT company, count(*) AS jobs FROM stored_jobs GROUP BY company
+"""
+
+JOBS_WITH_COMPANY_COUNT_SQL = """
+SELECT j.id, j.url, j.title, j.company, j.published_date, j.apply_date, j.location,
+       j.category, j.job_type, j.description, j.processed_date, j.phone, j.email,
+       j.additional_contacts, c.company_jobs_in_db
+FROM stored_jobs j
+LEFT JOIN (SELECT company, count(*) AS company_jobs_in_db FROM stored_jobs GROUP BY company) c
+  ON j.company = c.company
+"""
+
+JOB_REPORT_SQL = JOBS_WITH_COMPANY_COUNT_SQL + """
+ORDER BY j.published_date DESC NULLS LAST, j.url
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH b AS (
+  SELECT batch_id, count(*) AS received,
+         count(*) FILTER (WHERE url <> '' AND title <> '') AS valid
+  FROM job_records GROUP BY batch_id
+),
+k AS (
+  SELECT trim(url, {_WS}) AS url, min(batch_id) AS first_batch
+  FROM job_records WHERE url <> '' AND title <> '' GROUP BY 1
+),
+a AS (
+  SELECT first_batch AS batch_id, count(*) AS added FROM k
+  WHERE url NOT IN (SELECT url FROM stored_jobs) GROUP BY 1
+)
+SELECT b.batch_id, b.received, b.valid, coalesce(a.added, 0) AS added,
+       (SELECT count(*) FROM stored_jobs)
+         + sum(coalesce(a.added, 0)) OVER (ORDER BY b.batch_id) AS stored
+FROM b LEFT JOIN a USING (batch_id)
+"""
