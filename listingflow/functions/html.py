@@ -15,10 +15,12 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listingflow.session import ship_package
+
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
@@ -63,7 +65,7 @@ class _PageParser(HTMLParser):
     def __init__(self, profile: SiteProfile):
         super().__init__(convert_charrefs=True)
         self.p = profile
-        self.stack = []  # (tag, role) per open element
+        self.stack = []  # (tag, selector flags, text collectors) per open element
         self.in_category = 0
         self.in_card = 0
         self.in_numbers = 0
@@ -78,7 +80,6 @@ class _PageParser(HTMLParser):
         self.has_data = False
         self.data_text = None
         self.nodes = None
-        self.capture = []  # (role, list of text pieces) for elements being read
 
     def handle_starttag(self, tag, attrs):
         attrs_d = {}
@@ -189,5 +190,8 @@ def page_fields(html_col, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
         return pd.DataFrame([parse_page(h, profile) for h in pages],
                             columns=[f.name for f in PAGE_FIELDS.fields])
 
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
     col = F.col(html_col) if isinstance(html_col, str) else html_col
     return _parse(col)

@@ -16,10 +16,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listingflow.session import ship_package
+
 # The largest filter that may be broadcast: 512 MiB of bits.
 MAX_FILTER_BITS = 1 << 32
 
@@ -72,4 +74,7 @@ def might_contain(key: Column, table, bits: int, hashes: int) -> Column:
             out[i] = bool(bitset.all())
         return pd.Series(out)
 
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
     return _probe(bloom_positions(key, bits, hashes))
