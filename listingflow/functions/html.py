@@ -190,6 +190,10 @@ def page_fields(html_col, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
         return pd.DataFrame([parse_page(h, profile) for h in pages],
                             columns=[f.name for f in PAGE_FIELDS.fields])
 
+    # The parse is pure, but declaring it non-deterministic keeps the
+    # optimizer from copying the call into filters pushed below it, which
+    # would parse every page twice.
+    _parse = _parse.asNondeterministic()
     spark = SparkSession.getActiveSession()
     if spark is not None:
         ship_package(spark)

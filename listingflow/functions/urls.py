@@ -177,3 +177,80 @@ def path_and_query(url) -> Column:
     path = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
     has_query = _present(url, 6)
     return F.concat(path, F.when(has_query, F.concat(F.lit("?"), _part(url, 7))).otherwise(F.lit("")))
+
+
+# ---------------------------------------------------------------------------
+# Staged forms. Each step reads plain columns written by the step before, so
+# the optimizer keeps every regular expression evaluated once per row
+# instead of inlining whole sub-expressions into each place that uses them.
+
+_RESOLVE_TEMPS = ["_u_r", "_u_rs", "_u_rsch", "_u_ra", "_u_rauth", "_u_rpath", "_u_rq",
+                  "_u_rquery", "_u_rf", "_u_rfrag", "_u_bsch", "_u_ba", "_u_bauth", "_u_bpath",
+                  "_u_bq", "_u_bquery", "_u_keep", "_u_raw", "_u_path"]
+
+
+def with_resolved(df, base: str, href: str, out: str, strip: bool = True):
+    """Add ``out``: ``href`` (stripped when ``strip``) resolved against ``base`` by RFC 3986."""
+    ref = strip_ws(F.col(href)) if strip else F.col(href)
+    df = df.withColumn("_u_r", ref)
+    r, b = F.col("_u_r"), F.col(base)
+    df = df.withColumns({
+        "_u_rs": _present(r, 1), "_u_rsch": _part(r, 2), "_u_ra": _present(r, 3),
+        "_u_rauth": _part(r, 4), "_u_rpath": _part(r, 5), "_u_rq": _present(r, 6),
+        "_u_rquery": _part(r, 7), "_u_rf": _present(r, 8), "_u_rfrag": _part(r, 9),
+        "_u_bsch": _part(b, 2), "_u_ba": _present(b, 3), "_u_bauth": _part(b, 4),
+        "_u_bpath": _part(b, 5), "_u_bq": _present(b, 6), "_u_bquery": _part(b, 7),
+    })
+    c = F.col
+    own_path = ~c("_u_rs") & ~c("_u_ra")
+    keep_base = own_path & (c("_u_rpath") == "")
+    merged = F.when(c("_u_ba") & (c("_u_bpath") == ""), F.concat(F.lit("/"), c("_u_rpath"))).otherwise(
+        F.concat(F.regexp_extract(c("_u_bpath"), r"(?s)^(.*/)", 1), c("_u_rpath")))
+    raw = (F.when(~own_path | c("_u_rpath").startswith("/"), c("_u_rpath")).otherwise(merged))
+    df = df.withColumns({"_u_keep": keep_base, "_u_raw": raw})
+    df = df.withColumn("_u_path", F.when(c("_u_keep"), c("_u_bpath"))
+                       .otherwise(remove_dot_segments(c("_u_raw"))))
+    scheme = F.when(c("_u_rs"), c("_u_rsch")).otherwise(c("_u_bsch"))
+    auth_present = F.when(c("_u_rs") | c("_u_ra"), c("_u_ra")).otherwise(c("_u_ba"))
+    auth = F.when(c("_u_rs") | c("_u_ra"), c("_u_rauth")).otherwise(c("_u_bauth"))
+    query_present = F.when(c("_u_keep") & ~c("_u_rq"), c("_u_bq")).otherwise(c("_u_rq"))
+    query = F.when(c("_u_keep") & ~c("_u_rq"), c("_u_bquery")).otherwise(c("_u_rquery"))
+    value = F.concat(
+        F.when(scheme != "", F.concat(scheme, F.lit(":"))).otherwise(F.lit("")),
+        F.when(auth_present, F.concat(F.lit("//"), auth)).otherwise(F.lit("")),
+        c("_u_path"),
+        F.when(query_present, F.concat(F.lit("?"), query)).otherwise(F.lit("")),
+        F.when(c("_u_rf"), F.concat(F.lit("#"), c("_u_rfrag"))).otherwise(F.lit("")))
+    return df.withColumn(out, F.when(c("_u_r").isNotNull(), value)).drop(*_RESOLVE_TEMPS)
+
+
+_CANON_TEMPS = ["_c_nf", "_c_auth", "_c_scheme", "_c_host", "_c_path", "_c_rest", "_c_pieces",
+                "_c_canon"]
+
+
+def with_fingerprint(df, url: str, out: str, canonical_out: str | None = None):
+    """Add ``out``: the SHA-1 of the canonical form of ``url`` (and the form itself)."""
+    pattern = r"(?s)^([^:/?#]+)://([^/?]*)([^?]*)"
+    c = F.col
+    df = df.withColumn("_c_nf", F.substring_index(c(url), "#", 1))
+    nf = c("_c_nf")
+    df = df.withColumns({
+        "_c_auth": nf.rlike(pattern),
+        "_c_scheme": F.lower(F.regexp_extract(nf, pattern, 1)),
+        "_c_host": F.lower(F.regexp_extract(nf, pattern, 2)),
+        "_c_path": F.regexp_extract(nf, pattern, 3),
+        "_c_rest": F.when(F.instr(nf, "?") > 0, F.substring(nf, F.instr(nf, "?") + 1, 1 << 30)),
+    })
+    df = df.withColumn("_c_pieces", F.array_sort(F.filter(
+        F.split(F.coalesce(c("_c_rest"), F.lit("")), "&", -1), lambda p: p != "")))
+    query = F.when(F.size("_c_pieces") > 0,
+                   F.concat(F.lit("?"), F.array_join("_c_pieces", "&"))).otherwise(F.lit(""))
+    with_auth = F.concat(c("_c_scheme"), F.lit("://"), c("_c_host"),
+                         F.when(c("_c_path") == "", F.lit("/")).otherwise(c("_c_path")), query)
+    without_auth = F.concat(F.substring_index(nf, "?", 1), query)
+    df = df.withColumn("_c_canon", F.when(nf.isNotNull(),
+                                          F.when(c("_c_auth"), with_auth).otherwise(without_auth)))
+    df = df.withColumn(out, F.sha1(F.encode(c("_c_canon"), "UTF-8")))
+    if canonical_out:
+        df = df.withColumn(canonical_out, c("_c_canon"))
+    return df.drop(*_CANON_TEMPS)

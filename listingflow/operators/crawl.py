@@ -40,10 +40,10 @@ def cap_pages(parsed: DataFrame, max_page: int) -> DataFrame:
     """Listing pages with a next link, and whether the page cap lets it be followed."""
     page_number = urls.listing_page("url")
     kept = F.lit(True) if max_page == 0 else F.coalesce(page_number < max_page, F.lit(False))
-    return (parsed.where((F.col("page_type") == "category_page") & F.col("page.has_step"))
-            .select("capture_id", page_number.alias("page_number"),
-                    urls.resolve_href(F.col("url"), F.col("page.step_href")).alias("next_url"),
-                    kept.alias("kept")))
+    pages = (parsed.where((F.col("page_type") == "category_page") & F.col("page.has_step"))
+             .withColumns({"page_number": page_number, "_step": F.col("page.step_href")}))
+    pages = urls.with_resolved(pages, "url", "_step", "next_url")
+    return pages.select("capture_id", "page_number", "next_url", kept.alias("kept"))
 
 
 def flag_refresh(parsed: DataFrame, as_of: dt.datetime, refresh_days: int) -> DataFrame:
@@ -146,8 +146,9 @@ def outstanding_children(links: DataFrame, captures: DataFrame, events: DataFram
     as already seen. A parent with nothing outstanding is closed. Completion
     goes one level deep.
     """
-    answered = (captures.where(F.col("http_status").isNotNull())
-                .select(urls.fingerprint("url").alias("fingerprint")).distinct()
+    answered = (urls.with_fingerprint(captures.where(F.col("http_status").isNotNull()),
+                                      "url", "fingerprint")
+                .select("fingerprint").distinct()
                 .withColumn("_answered", F.lit(True)))
     seen = seen_fingerprints(events).withColumn("_seen", F.lit(True))
     settled = (links.join(answered, "fingerprint", "left")

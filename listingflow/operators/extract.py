@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import html, urls
 from listingflow.functions.text import strip_ws
+from listingflow.operators.stages import plan_barrier
 from listingflow.sources.tables import is_ok
 
 ROUTES = {"main_page": "main", "category_page": "listing", "job_page": "ad"}
@@ -53,14 +54,16 @@ def _kind_links(hrefs: Column, kind: str) -> Column:
                                                     h.alias("href")))
 
 
-def page_links(parsed: DataFrame, max_page: int | None = None) -> DataFrame:
+def page_links(parsed: DataFrame, max_page: int | None = None,
+               kinds: tuple = ("category", "ad", "next")) -> DataFrame:
     """One row per link occurrence on main and listing pages.
 
     ``kind`` is ``category`` (main pages, with the newest-first sort
     parameter added), ``ad`` or ``next`` (listing pages); ``position`` is the
     1-based index among links of that kind on the page. ``max_page``, when
     given and not 0, keeps a next link only while the page number is below it.
-    The parent columns describe the page the link was found on.
+    ``kinds`` limits the kinds produced, before any URL work is done. The
+    parent columns describe the page the link was found on.
     """
     is_main = F.col("page_type") == "main_page"
     is_listing = F.col("page_type") == "category_page"
@@ -77,7 +80,10 @@ def page_links(parsed: DataFrame, max_page: int | None = None) -> DataFrame:
                          "page_type", "depth", page_number.alias("page_number"),
                          F.explode(links).alias("link"))
            .select("*", "link.kind", "link.position", "link.href").drop("link"))
-    resolved = urls.resolve_href(F.col("url"), F.col("href"))
+    if set(kinds) != {"category", "ad", "next"}:
+        out = out.where(F.col("kind").isin(*kinds))
+    out = urls.with_resolved(out, "url", "href", "_resolved")
+    resolved = F.col("_resolved")
     out = out.select(
         "capture_id", "batch_id", "fetched_at",
         F.col("url").alias("page_url"), F.col("parent_url").alias("page_parent_url"),
@@ -88,16 +94,16 @@ def page_links(parsed: DataFrame, max_page: int | None = None) -> DataFrame:
     if max_page:
         out = out.where((F.col("kind") != "next")
                         | F.coalesce(F.col("page_number") < max_page, F.lit(False)))
-    return out
+    return plan_barrier(out)
 
 
 def with_link_columns(links: DataFrame) -> DataFrame:
     """Adds fingerprints, target page type, priority, depth and bypass flag."""
     page_type = F.create_map(*[F.lit(x) for kv in LINK_PAGE_TYPE.items() for x in kv])
     priority = F.create_map(*[F.lit(x) for kv in PRIORITY.items() for x in kv])
-    return links.withColumns({
-        "fingerprint": urls.fingerprint("url"),
-        "parent_fingerprint": urls.fingerprint("page_url"),
+    links = urls.with_fingerprint(links, "url", "fingerprint")
+    links = urls.with_fingerprint(links, "page_url", "parent_fingerprint")
+    return plan_barrier(links).withColumns({
         "page_type": F.element_at(page_type, F.col("kind")),
         "priority": F.element_at(priority, F.col("kind")),
         "depth": F.col("page_depth") + 1,
@@ -108,11 +114,14 @@ def with_link_columns(links: DataFrame) -> DataFrame:
 def listing_navigation(parsed: DataFrame) -> DataFrame:
     """Per listing page: announced page count, next-page link, last date text."""
     count_text = strip_ws(F.col("page.page_count_text"))
-    return parsed.where(F.col("page_type") == "category_page").select(
+    pages = parsed.where(F.col("page_type") == "category_page").withColumns({
+        "_count": count_text, "_step": F.col("page.step_href")})
+    pages = urls.with_resolved(pages, "url", "_step", "next_url")
+    return pages.select(
         "capture_id",
-        F.when(count_text.rlike(r"^[+-]?\d{1,10}$"), count_text.try_cast("int")).alias("page_count"),
-        urls.resolve_href(F.col("url"), F.col("page.step_href")).alias("next_url"),
-        strip_ws(F.col("page.date_text")).alias("last_date_text"))
+        F.when(F.col("_count").rlike(r"^[+-]?\d{1,10}$"), F.col("_count").try_cast("int"))
+        .alias("page_count"),
+        "next_url", strip_ws(F.col("page.date_text")).alias("last_date_text"))
 
 
 # ---------------------------------------------------------- embedded data
@@ -129,7 +138,9 @@ ENTITY_FIELDS = {
 
 
 def _is_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
+    """True for a JSON object. Reading it as a one-field struct is a key lookup,
+    where asking for its schema would walk the whole document."""
+    return F.try_variant_get(v, "$", "struct<__object_probe:int>").isNotNull()
 
 
 def _first_ref(root_query_text: Column) -> Column:
@@ -146,56 +157,56 @@ def _first_ref(root_query_text: Column) -> Column:
     return F.get(refs, 0)
 
 
+def _is_falsy(payload: Column, v: Column) -> Column:
+    """JSON null, {}, [], 0, "" or false. Such documents are short, so only
+    short payloads are serialised to check."""
+    short = F.length(payload) <= 32
+    return F.is_variant_null(v) | (short & F.coalesce(F.to_json(v).isin(*_FALSY_JSON), F.lit(False)))
+
+
 def embedded_json(parsed: DataFrame) -> DataFrame:
     """Ad pages with the payload check, the entity key and the entity text.
 
     ``parse_status`` is ``no_payload``, ``bad_json``, ``no_entity``,
     ``bad_shape``, ``missing_key`` or ``ok``, checked in that order along the
-    path; no page ever fails the job.
+    path; no page ever fails the job. The document is validated once as a
+    variant; the state map, whose order decides the entity, is read once
+    with ``from_json``.
     """
     payload = F.when(F.col("page.has_data"), F.col("page.data_text"))
     pages = (parsed.where(F.col("page_type") == "job_page")
              .withColumn("_payload", payload)
              .withColumn("_v", F.try_parse_json("_payload")))
     v = F.col("_v")
-    levels = []
+    chain = F.when(~_is_object(v), F.lit("bad_shape"))
     node = v
     for key in _PATH:
         node = F.try_variant_get(node, f"$.{key}", "variant")
-        levels.append(node)
-    falsy = F.is_variant_null(v) | F.to_json(v).isin(*_FALSY_JSON)
-    path_status = F.lit(None).cast("string")
-    parent_ok = _is_object(v)
-    chain = F.when(~parent_ok, F.lit("bad_shape"))
-    for level in levels:
-        chain = chain.when(level.isNull(), F.lit("missing_key")).when(~_is_object(level), F.lit("bad_shape"))
-    path_status = chain
-
+        chain = chain.when(node.isNull(), F.lit("missing_key")).when(~_is_object(node), F.lit("bad_shape"))
+    early = (F.when(F.col("_payload").isNull(), F.lit("no_payload"))
+             .when(v.isNull(), F.lit("bad_json"))
+             .when(_is_falsy(F.col("_payload"), v), F.lit("no_entity"))
+             .otherwise(chain))
     state = F.from_json(F.col("_payload"), _STATE_SCHEMA)["props"]["pageProps"]["initialApolloState"]
-    pages = (pages.withColumn("_state", F.when(v.isNotNull() & ~falsy, state))
-             .withColumn("_path_status", F.when(v.isNotNull() & ~falsy, path_status)))
-    entity_key = F.when(F.col("_path_status").isNull(),
-                        _first_ref(F.element_at(F.col("_state"), F.lit("ROOT_QUERY"))))
-    pages = pages.withColumn("entity_key", entity_key)
+    pages = plan_barrier(pages.withColumn("_early", early).drop("_v"))
+    pages = plan_barrier(pages.withColumn("_state", F.when(F.col("_early").isNull(), state)))
+    pages = plan_barrier(pages.withColumn(
+        "entity_key", F.when(F.col("_early").isNull(),
+                             _first_ref(F.element_at(F.col("_state"), F.lit("ROOT_QUERY"))))))
     found = F.coalesce(F.map_contains_key(F.col("_state"), F.col("entity_key")), F.lit(False))
-    entity = F.when(found, F.element_at(F.col("_state"), F.col("entity_key")))
-    entity_v = F.try_parse_json(entity)
+    pages = plan_barrier(pages.withColumn("found", found).withColumn(
+        "entity", F.when(F.col("found"), F.element_at(F.col("_state"), F.col("entity_key")))))
+    entity_v = F.try_parse_json(F.col("entity"))
     entity_status = (F.when(F.col("entity_key").isNull(), F.lit("no_entity"))
-                     .when(~found, F.lit("missing_key"))
-                     .when(entity.isNull() | F.is_variant_null(entity_v)
-                           | F.to_json(entity_v).isin(*_FALSY_JSON), F.lit("no_entity"))
+                     .when(~F.col("found"), F.lit("missing_key"))
+                     .when(F.col("entity").isNull() | _is_falsy(F.col("entity"), entity_v),
+                           F.lit("no_entity"))
                      .when(~_is_object(entity_v), F.lit("bad_shape"))
                      .otherwise(F.lit("ok")))
-    status = (F.when(F.col("_payload").isNull(), F.lit("no_payload"))
-              .when(v.isNull(), F.lit("bad_json"))
-              .when(falsy, F.lit("no_entity"))
-              .when(F.col("_path_status").isNotNull(), F.col("_path_status"))
-              .otherwise(entity_status))
-    return (pages.withColumn("found", found)
-            .withColumn("entity", entity)
-            .withColumn("parse_status", status)
-            .withColumn("path_ok", F.col("_path_status").isNull() & v.isNotNull() & ~falsy)
-            .drop("_payload", "_v", "_state", "_path_status"))
+    out = (pages.withColumn("parse_status", F.coalesce(F.col("_early"), entity_status))
+           .withColumn("path_ok", F.col("_early").isNull())
+           .drop("_payload", "_state", "_early"))
+    return plan_barrier(out)
 
 
 def project_job(checked: DataFrame) -> DataFrame:

@@ -66,14 +66,16 @@ def might_contain(key: Column, table, bits: int, hashes: int) -> Column:
 
     @F.pandas_udf(T.BooleanType())
     def _probe(positions: pd.Series) -> pd.Series:
+        if len(positions) == 0:
+            return pd.Series([], dtype=bool)
         words = table.value
-        out = np.empty(len(positions), dtype=bool)
-        for i, pos in enumerate(positions):
-            p = np.asarray(pos, dtype=np.int64)
-            bitset = (words[p // 64] >> (p % 64).astype(np.uint64)) & np.uint64(1)
-            out[i] = bool(bitset.all())
-        return pd.Series(out)
+        p = np.stack(positions.to_numpy()).astype(np.int64)
+        bitset = (words[p // 64] >> (p % 64).astype(np.uint64)) & np.uint64(1)
+        return pd.Series(bitset.all(axis=1))
 
+    # Non-deterministic in name only: it keeps the probe where it is written
+    # rather than copied into filters pushed below the key's computation.
+    _probe = _probe.asNondeterministic()
     spark = SparkSession.getActiveSession()
     if spark is not None:
         ship_package(spark)

@@ -124,12 +124,12 @@ def new_visit_events(captures: DataFrame, events: DataFrame) -> DataFrame:
     outcomes = crawl.page_outcomes(parsed, MAX_PAGE)
     links = discover(parsed).withColumnRenamed("parent_url", "page_url")
     children = crawl.outstanding_children(links, captures, events)
+    received = urls.with_fingerprint(received, "url", "fingerprint")
     opened = received.select(
         (F.lit(base) + F.col("capture_id") * 2).alias("seq"), "batch_id",
-        urls.fingerprint("url").alias("fingerprint"), "url", "parent_url", "page_type",
+        "fingerprint", "url", "parent_url", "page_type",
         F.lit("in_progress").alias("status"), F.col("fetched_at").alias("event_time"))
-    pages = (received.select("capture_id", "batch_id", "url", "fetched_at",
-                             urls.fingerprint("url").alias("fingerprint"))
+    pages = (received.select("capture_id", "batch_id", "url", "fetched_at", "fingerprint")
              .join(outcomes.select("capture_id", "outcome"), "capture_id", "left")
              .join(children.select(F.col("parent_fingerprint").alias("fingerprint"), "closed"),
                    "fingerprint", "left"))
@@ -174,9 +174,9 @@ def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = links.select(F.col("parent_fingerprint").alias("src"), F.col("fingerprint").alias("dst"))
     reached = crawl.reachable_pages(edges, _seed_fingerprint(spark), MAX_DEPTH)
     captures = tables.captures(spark, data_dir)
-    names = (captures.select("url").unionByName(links.select("url"))
-             .groupBy(urls.fingerprint("url").alias("fingerprint"))
-             .agg(F.min("url").alias("url")))
+    names = (urls.with_fingerprint(captures.select("url").unionByName(links.select("url")),
+                                   "url", "fingerprint")
+             .groupBy("fingerprint").agg(F.min("url").alias("url")))
     return reached.join(names, "fingerprint", "left").select("fingerprint", "url", "depth")
 
 

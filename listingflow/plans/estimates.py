@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from listingflow.functions import urls
 from listingflow.functions.text import strip_ws
 from listingflow.operators import clean, crawl, extract, sketches
+from listingflow.operators.stages import plan_barrier
 from listingflow.sources import tables
 
 # log2 of the HLL sketch size: 2^14 buckets, about 0.8% relative error.
@@ -34,8 +35,8 @@ def _distinct_estimate(col: str):
 
 def _ad_links(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = extract.parsed_pages(tables.captures(spark, data_dir), ("category_page",))
-    links = extract.page_links(parsed).where((F.col("kind") == "ad") & F.col("url").isNotNull())
-    return links.withColumn("fingerprint", urls.fingerprint("url"))
+    links = extract.page_links(parsed, kinds=("ad",)).where(F.col("url").isNotNull())
+    return plan_barrier(urls.with_fingerprint(links, "url", "fingerprint"))
 
 
 def approx_distinct_ads_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,10 @@ def approx_distinct_ads_per_category(spark: SparkSession, data_dir: str) -> Data
 
 def approx_daily_distinct_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct ad pages fetched successfully per day."""
-    ads = (tables.captures(spark, data_dir)
-           .where(tables.is_ok() & (F.col("page_type") == "job_page"))
-           .select(F.to_date("fetched_at").alias("day"), urls.fingerprint("url").alias("fingerprint")))
+    ads = urls.with_fingerprint(
+        tables.captures(spark, data_dir)
+        .where(tables.is_ok() & (F.col("page_type") == "job_page"))
+        .select(F.to_date("fetched_at").alias("day"), "url"), "url", "fingerprint")
     return ads.groupBy("day").agg(_distinct_estimate("fingerprint").alias("ads_estimate"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from listingflow.functions import contacts, html, urls
 from listingflow.functions.text import WHITESPACE_SQL, strip_ws
 from listingflow.operators import clean, extract
+from listingflow.operators.stages import plan_barrier
 from listingflow.plans.pages import canonical_sql
 from listingflow.sources import tables
 
@@ -20,8 +21,8 @@ BLOCKED_THRESHOLD = 0.05
 
 
 def _ad_links(parsed: DataFrame) -> DataFrame:
-    links = extract.page_links(parsed).where(F.col("kind") == "ad")
-    return links.withColumn("fingerprint", urls.fingerprint("url"))
+    links = extract.page_links(parsed, kinds=("ad",))
+    return plan_barrier(urls.with_fingerprint(links, "url", "fingerprint"))
 
 
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,10 @@ def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         urls.listing_page("url").alias("page_number"),
         F.when(count_text.rlike(r"^[+-]?\d{1,10}$"), count_text.try_cast("int")).alias("page_count"),
         F.col("url"), F.col("page.ad_hrefs").alias("hrefs"))
-    ads = pages.withColumn("href", F.explode_outer("hrefs")).withColumn(
-        "fingerprint", F.when(F.col("href").isNotNull(),
-                              urls.fingerprint(urls.resolve_href(F.col("url"), F.col("href")))))
+    ads = urls.with_resolved(pages.withColumn("href", F.explode_outer("hrefs")),
+                             "url", "href", "_ad_url")
+    ads = urls.with_fingerprint(ads, "_ad_url", "_fp").withColumn(
+        "fingerprint", F.when(F.col("href").isNotNull(), F.col("_fp")))
     ok = (ads.groupBy("category")
           .agg(F.count_distinct("page_number").alias("pages_ok"),
                F.max("page_number").alias("max_page"),
@@ -71,8 +73,8 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints fetched under two or more URL spellings."""
-    captures = tables.captures(spark, data_dir).select(
-        "url", urls.fingerprint("url").alias("fingerprint"))
+    captures = urls.with_fingerprint(tables.captures(spark, data_dir).select("url"),
+                                     "url", "fingerprint")
     per_url = captures.groupBy("fingerprint", "url").agg(F.count(F.lit(1)).alias("n"))
     return (per_url.groupBy("fingerprint")
             .agg(F.array_sort(F.collect_list("url")).alias("spellings"),

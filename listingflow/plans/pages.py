@@ -40,16 +40,16 @@ def route_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category links of main pages with the newest-first sort parameter."""
-    links = extract.page_links(_parsed(spark, data_dir, "main_page"))
-    return links.where(F.col("kind") == "category").select(
+    links = extract.page_links(_parsed(spark, data_dir, "main_page"), kinds=("category",))
+    return links.select(
         "capture_id", F.col("position").alias("link_number"),
         strip_ws(F.col("href")).alias("href"), "url")
 
 
 def job_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad links of listing pages with category, page number and position."""
-    links = extract.page_links(_parsed(spark, data_dir, "category_page"))
-    return links.where(F.col("kind") == "ad").select(
+    links = extract.page_links(_parsed(spark, data_dir, "category_page"), kinds=("ad",))
+    return links.select(
         "capture_id", F.col("position").alias("link_number"), "url",
         urls.listing_category("page_url").alias("category"),
         F.col("page_number").cast("int").alias("page_number"))
@@ -57,8 +57,8 @@ def job_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absolute_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad links of listing pages resolved against the page URL."""
-    links = extract.page_links(_parsed(spark, data_dir, "category_page"))
-    return links.where(F.col("kind") == "ad").select(
+    links = extract.page_links(_parsed(spark, data_dir, "category_page"), kinds=("ad",))
+    return links.select(
         "capture_id", F.col("position").alias("link_number"), "href", "url")
 
 
@@ -97,8 +97,8 @@ def description_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad links stamped with the URL and fingerprint of their page and its parent."""
     links = extract.with_link_columns(
-        extract.page_links(_parsed(spark, data_dir, "category_page")))
-    return links.where(F.col("kind") == "ad").select(
+        extract.page_links(_parsed(spark, data_dir, "category_page"), kinds=("ad",)))
+    return links.select(
         "capture_id", F.col("position").alias("link_number"), "url", "fingerprint",
         F.col("page_url").alias("parent_url"), "parent_fingerprint",
         F.col("page_parent_url").alias("grandparent_url"), "depth")
@@ -118,8 +118,8 @@ def fingerprint_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     all_urls = (caps.select("url").union(caps.select(F.col("parent_url").alias("url")))
                 .union(log.select("url")).union(log.select(F.col("parent_url").alias("url")))
                 .where(F.col("url").isNotNull()).distinct())
-    return all_urls.select("url", urls.canonical("url").alias("canonical"),
-                           urls.fingerprint("url").alias("fingerprint"))
+    out = urls.with_fingerprint(all_urls, "url", "fingerprint", canonical_out="canonical")
+    return out.select("url", "canonical", "fingerprint")
 
 
 def classify_failures(spark: SparkSession, data_dir: str) -> DataFrame:
