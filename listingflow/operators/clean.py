@@ -58,10 +58,8 @@ def normalize_phones(records: DataFrame) -> DataFrame:
 
 def normalize_dates(records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Swedish or ISO publication and application date text into dates."""
-    return records.withColumns({
-        "published_date": dates.parse_swedish_date("published_date", as_of),
-        "apply_date": dates.parse_swedish_date("apply_date", as_of),
-    })
+    return dates.with_dates(records, {"published_date": "published_date",
+                                      "apply_date": "apply_date"}, as_of)
 
 
 def with_contact_lists(records: DataFrame, nodes: str = "description") -> DataFrame:
@@ -97,14 +95,18 @@ def clean_jobs(records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     ``stages`` then run in order; each takes and returns a DataFrame and may
     change or drop rows.
     """
-    body = contacts.description_text("description")
-    out = records.select(
+    staged = records.withColumns({
+        "_body": contacts.description_text("description"),
+        "_pub": dates.normalized("published_date"),
+        "_apply": dates.normalized("apply_date"),
+    })
+    out = staged.select(
         "record_id", "batch_id",
         text.clean_text("url").alias("url"),
         text.clean_text("title").alias("title"),
         text.clean_text("company").alias("company"),
-        dates.parse_swedish_date("published_date", as_of).alias("published_date"),
-        dates.parse_swedish_date("apply_date", as_of).alias("apply_date"),
+        dates.parse_swedish_date("_pub", as_of, is_normalized=True).alias("published_date"),
+        dates.parse_swedish_date("_apply", as_of, is_normalized=True).alias("apply_date"),
         text.clean_text("location").alias("location"),
         text.join_stripped("category", ", ").alias("category"),
         text.clean_text("job_type").alias("job_type"),
@@ -112,7 +114,7 @@ def clean_jobs(records: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
         dates.timestamp_literal(as_of).alias("processed_date"),
         text.clean_phone("phone").alias("phone"),
         text.clean_text("email").alias("email"),
-        contacts.contacts_from_text(body).alias("additional_contacts"),
+        contacts.contacts_from_text("_body").alias("additional_contacts"),
     )
     for stage in stages:
         out = out.transform(stage)

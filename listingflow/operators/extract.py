@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from listingflow.functions import html, urls
 from listingflow.functions.text import strip_ws
 from listingflow.operators.stages import plan_barrier
-from listingflow.sources.tables import is_ok
+from listingflow.sources.tables import is_ok, spread
 
 ROUTES = {"main_page": "main", "category_page": "listing", "job_page": "ad"}
 
@@ -41,7 +41,7 @@ def parsed_pages(captures: DataFrame, page_types=tuple(ROUTES),
     Filters run before the HTML pass so the scan can push them down, and the
     ``html`` column is dropped right after it, so no shuffle carries pages.
     """
-    pages = captures.where(is_ok() & F.col("page_type").isin(*page_types))
+    pages = spread(captures.where(is_ok() & F.col("page_type").isin(*page_types)))
     return (pages.withColumn("page", html.page_fields("html", profile))
             .drop("html"))
 

@@ -18,7 +18,7 @@ AS_OF = clean.DEFAULT_AS_OF
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.job_records(spark, data_dir)
+    return tables.spread(tables.job_records(spark, data_dir), "record_id")
 
 
 def valid_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +56,8 @@ def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publication and application date text read into dates."""
-    out = _records(spark, data_dir).select(
-        "record_id",
-        dates.parse_swedish_date("published_date", AS_OF).alias("published_date"),
-        dates.parse_swedish_date("apply_date", AS_OF).alias("apply_date"))
+    out = dates.with_dates(_records(spark, data_dir).select("record_id", "published_date", "apply_date"),
+                           {"published_date": "published_date", "apply_date": "apply_date"}, AS_OF)
     return clean.distinct_records(out)
 
 
@@ -85,9 +83,9 @@ def extract_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled contact lines of each description, or NULL."""
-    body = contacts.description_text("description")
-    out = _records(spark, data_dir).select(
-        "record_id", contacts.contacts_from_text(body).alias("additional_contacts"))
+    out = (_records(spark, data_dir)
+           .withColumn("_body", contacts.description_text("description"))
+           .select("record_id", contacts.contacts_from_text("_body").alias("additional_contacts")))
     return clean.distinct_records(out)
 
 
