@@ -168,13 +168,15 @@ def reachable_pages(edges: DataFrame, seed_fingerprint: str, max_depth: int,
     """Breadth-first search over fingerprint edges from the seed, up to ``max_depth``.
 
     Each round joins the newest frontier to the edges and keeps targets not
-    reached before. The loop runs once per depth level, never once per row;
-    reached pages are checkpointed every ``cut_every`` rounds so the plan
-    does not grow with the depth.
+    reached before. The loop runs once per depth level, never once per row.
+    The edges and every round's new frontier are checkpointed, and the
+    reached set every ``cut_every`` rounds, so a round's plan stays the same
+    size however deep the search goes, and a lost executor recomputes only
+    the current round.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    edges = edges.select("src", "dst").distinct().persist()
+    edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
     reached = spark.createDataFrame([(seed_fingerprint, 0)], "fingerprint string, depth int")
     frontier = reached
     depth = 0
@@ -183,14 +185,12 @@ def reachable_pages(edges: DataFrame, seed_fingerprint: str, max_depth: int,
         step = (frontier.select(F.col("fingerprint").alias("src"))
                 .join(edges, "src").select(F.col("dst").alias("fingerprint")).distinct()
                 .join(reached.select("fingerprint"), "fingerprint", "left_anti")
-                .withColumn("depth", F.lit(depth)))
-        step = step.persist()
+                .withColumn("depth", F.lit(depth))
+                .checkpoint(eager=True))
         if step.isEmpty():
-            step.unpersist()
             break
         reached = reached.unionByName(step)
         if depth % cut_every == 0:
             reached = reached.checkpoint(eager=True)
         frontier = step
-    edges.unpersist()
     return reached
