@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from listingflow.functions import urls
 from listingflow.functions.text import strip_ws
 from listingflow.operators import clean, crawl, extract, sketches
+from listingflow.operators.joins import broadcast_if_small
 from listingflow.operators.stages import plan_barrier
 from listingflow.sources import tables
 
@@ -80,7 +81,7 @@ def approx_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = named.groupBy("company").agg(F.count(F.lit(1)).alias("rows"))
     candidates = bounds.where(F.col("rows") >= F.lit(TOP_SHARE_MAY * total * 0.98)).select("company")
     cut = (TOP_SHARE_MUST + TOP_SHARE_MAY) / 2 * total
-    measured = (named.join(F.broadcast(candidates), "company", "left_semi")
+    measured = (named.join(broadcast_if_small(candidates), "company", "left_semi")
                 .groupBy("company").agg(_distinct_estimate("record_id").alias("records_estimate")))
     return measured.where(F.col("records_estimate") >= F.lit(cut))
 
