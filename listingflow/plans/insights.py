@@ -1,5 +1,6 @@
 """Reports about the crawl and the job data: coverage, spelling variants,
-contacts, posting trends, blocking, edited ads and crawl depth.
+contacts, posting trends, blocking, edited and reposted ads, ad lifetimes and
+crawl depth.
 
 Every report is grouped aggregates over the tables or over the link table;
 groups keep counts and small distinct sets, never whole rows.
@@ -165,6 +166,52 @@ def crawl_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+def ad_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each ad stayed listed: first and last listing fetch that linked it.
+
+    One row per ad fingerprint linked from a successful listing page, with the
+    first URL seen, the first and last fetch times, whole days between them,
+    how many link occurrences there were and in how many categories.
+    """
+    links = _ad_links(extract.parsed_pages(tables.captures(spark, data_dir), ("category_page",)))
+    links = links.where(F.col("url").isNotNull()).withColumn(
+        "category", urls.listing_category("page_url"))
+    return (links.groupBy("fingerprint")
+            .agg(F.min_by("url", F.struct("capture_id", "position")).alias("url"),
+                 F.min("fetched_at").alias("first_seen"),
+                 F.max("fetched_at").alias("last_seen"),
+                 F.count(F.lit(1)).alias("listings"),
+                 F.count_distinct("category").alias("categories"))
+            .withColumn("days_listed",
+                        F.datediff(F.to_date("last_seen"), F.to_date("first_seen")))
+            .select("fingerprint", "url", "first_seen", "last_seen", "days_listed",
+                    "listings", "categories"))
+
+
+def reposted_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ads posted again under another address: same title, employer and date text.
+
+    Valid job records (each record id once) are keyed by title and company,
+    trimmed and lower-cased, and the trimmed publication date text. One row
+    per key found under two or more URLs, with the number of URLs and records
+    and the first URL and record by arrival. Groups keep counts only, so a
+    key with very many copies costs the same as any other.
+    """
+    records = (tables.job_records(spark, data_dir).where(clean.is_valid())
+               .select("record_id", strip_ws("url").alias("url"),
+                       F.lower(strip_ws("title")).alias("title"),
+                       F.lower(strip_ws("company")).alias("company"),
+                       strip_ws("published_date").alias("published_date")))
+    records = clean.distinct_records(records).where(
+        (F.col("title") != "") & F.coalesce(F.col("company") != "", F.lit(False)))
+    return (records.groupBy("title", "company", "published_date")
+            .agg(F.count_distinct("url").alias("urls"),
+                 F.count(F.lit(1)).alias("records"),
+                 F.min_by("url", "record_id").alias("first_url"),
+                 F.min("record_id").alias("first_record_id"))
+            .where(F.col("urls") >= 2))
+
 CRAWL_DEPTH_PROFILE_SQL = """
 SELECT depth, page_type, count(*) AS fetches,
        count(*) FILTER (WHERE http_status BETWEEN 200 AND 299) AS ok,

@@ -233,3 +233,46 @@ def _has_data_element(html):
         return False
     root = brute.tree(html)
     return any(n.attrs.get("id") == "__NEXT_DATA__" for n in root.walk())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ad_lifetime(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    acc = {}
+    for c, k, p, u in links_of(data_dir):
+        if k != "ad" or u is None:
+            continue
+        fp = brute.fingerprint(u)
+        t = c.fetched_at.to_pydatetime()
+        a = acc.setdefault(fp, {"first": ((c.capture_id, p), u), "times": [], "n": 0, "cats": set()})
+        if (c.capture_id, p) < a["first"][0]:
+            a["first"] = ((c.capture_id, p), u)
+        a["times"].append(t)
+        a["n"] += 1
+        a["cats"].add(brute.listing_category(c.url))
+    want = [(fp, a["first"][1], min(a["times"]), max(a["times"]),
+             (max(a["times"]).date() - min(a["times"]).date()).days, a["n"], len(a["cats"]))
+            for fp, a in acc.items()]
+    assert _bag(insights.ad_lifetime(spark, data_dir).collect()) == _bag(want)
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_reposted_ads(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    recs = pd.read_parquet(f"{data_dir}/job_records.parquet").drop_duplicates("record_id")
+    groups = defaultdict(list)
+    for r in recs.sort_values("record_id").itertuples():
+        if not (isinstance(r.url, str) and r.url and isinstance(r.title, str) and r.title):
+            continue
+        title = r.title.strip(brute.WS).lower()
+        company = r.company.strip(brute.WS).lower() if isinstance(r.company, str) else None
+        if not title or not company:
+            continue
+        date = r.published_date.strip(brute.WS) if isinstance(r.published_date, str) else None
+        groups[(title, company, date)].append((r.record_id, r.url.strip(brute.WS)))
+    want = []
+    for (title, company, date), rows in groups.items():
+        urls = {u for _, u in rows}
+        if len(urls) >= 2:
+            want.append((title, company, date, len(urls), len(rows), rows[0][1], rows[0][0]))
+    assert _bag(insights.reposted_ads(spark, data_dir).collect()) == _bag(want)
