@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 
 from listingflow.session import ship_package
 
-# The largest filter that may be broadcast: 512 MiB of bits.
-MAX_FILTER_BITS = 1 << 32
+# The largest filter that may be broadcast: 128 MiB of bits, enough for about
+# 110 million keys at a 0.5% false-positive rate.
+MAX_FILTER_BITS = 1 << 30
 
 
 def bloom_size(expected: int, fpp: float) -> tuple[int, int]:

@@ -10,6 +10,7 @@ before numbering, so the store stays unique on the URL.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from listingflow.sources.tables import spread
 
 STORE_COLUMNS = schemas.JOB_COLUMNS + ["batch_id"]
 
+log = logging.getLogger(__name__)
+
 # CSV options that give back exactly what was written: no edge trimming,
 # "" and NULL kept apart, embedded newlines and quotes escaped.
 CSV_OPTIONS = {
@@ -134,3 +137,12 @@ def load_job_records(records: DataFrame, stored: DataFrame, out_dir: str,
                         stored=stored.count() + n_added, store_path=store_path,
                         export_path=export_path, quarantine_path=quarantine_path)
     return added, result
+
+
+def write_load_summary(spark: SparkSession, result: LoadResult, path: str) -> None:
+    """Write what a load did (records received and valid, jobs added and stored) and log it."""
+    row = [(result.received, result.valid, result.added, result.stored)]
+    (spark.createDataFrame(row, "received long, valid long, added long, stored long")
+     .coalesce(1).write.mode("overwrite").json(path))
+    log.info("load: %d received, %d valid, %d added, %d stored",
+             result.received, result.valid, result.added, result.stored)

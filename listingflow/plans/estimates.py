@@ -87,12 +87,19 @@ def approx_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ad links that a Bloom filter of the ledger reports as unseen."""
+    """Ad links that a Bloom filter of the ledger reports as unseen.
+
+    The filter is sized from a sketch of the ledger's key count. A ledger too
+    large for a filter within the broadcast bound is checked with an exact
+    anti join instead, which wrongly drops nothing.
+    """
     seen = crawl.seen_fingerprints(tables.visit_log(spark, data_dir))
     expected = int(seen.agg(_distinct_estimate("fingerprint").alias("n")).first()["n"] or 0)
     bits, hashes = sketches.bloom_size(int(expected * 1.05) + 1, BLOOM_FPP)
-    table = spark.sparkContext.broadcast(sketches.build_bloom(seen, "fingerprint", bits, hashes))
     links = _ad_links(spark, data_dir)
-    maybe_seen = sketches.might_contain(F.col("fingerprint"), table, bits, hashes)
-    return (links.where(~maybe_seen)
-            .select("capture_id", F.col("position").alias("link_number"), "url", "fingerprint"))
+    if bits > sketches.MAX_FILTER_BITS:
+        kept = links.join(seen, "fingerprint", "left_anti")
+    else:
+        table = spark.sparkContext.broadcast(sketches.build_bloom(seen, "fingerprint", bits, hashes))
+        kept = links.where(~sketches.might_contain(F.col("fingerprint"), table, bits, hashes))
+    return kept.select("capture_id", F.col("position").alias("link_number"), "url", "fingerprint")

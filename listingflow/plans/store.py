@@ -63,9 +63,10 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all job records into a copy of the store and return the added jobs."""
-    added, _ = store.load_job_records(tables.job_records(spark, data_dir),
-                                      tables.stored_jobs(spark, data_dir),
-                                      work_dir(spark, "ingest_job_records"), AS_OF)
+    out = work_dir(spark, "ingest_job_records")
+    added, result = store.load_job_records(tables.job_records(spark, data_dir),
+                                           tables.stored_jobs(spark, data_dir), out, AS_OF)
+    store.write_load_summary(spark, result, f"{out}/summary")
     return added
 
 
