@@ -8,7 +8,6 @@ import tempfile
 import time
 
 import pandas as pd
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -107,12 +106,6 @@ def test_global_rank_is_consecutive(spark):
     assert [r for _, _, r in got] == list(range(10, 5010))
 
 
-def _fingerprints_by(data_dir, key):
-    import brute
-    caps = pd.read_parquet(f"{data_dir}/captures.parquet")
-    return caps, brute
-
-
 def test_distinct_estimates_within_bounds(spark, mid_dir):
     import brute
     caps = pd.read_parquet(f"{mid_dir}/captures.parquet")
@@ -182,10 +175,6 @@ def test_bloom_seen_test_never_keeps_a_seen_link(spark, mid_dir):
     assert len(exact - approx) <= 0.01 * len(exact)
 
 
-def test_arrow_is_available():
-    assert pa.__version__
-
-
 def test_bloom_falls_back_to_exact_beyond_its_bound(spark, small_dir, monkeypatch):
     from listingflow.operators import sketches
     from listingflow.plans import crawl
