@@ -93,6 +93,32 @@ def ledger_from_state(state: DataFrame) -> DataFrame:
                     .alias("last_processed_date")))
 
 
+def ledger_open(pages: DataFrame, base_seq: int) -> DataFrame:
+    """Events that mark received pages ``in_progress``.
+
+    ``pages`` has ``capture_id``, ``batch_id``, ``fingerprint``, ``url``,
+    ``parent_url``, ``page_type`` and ``fetched_at``. Event numbers continue
+    after ``base_seq`` in capture order, a page's open before its close.
+    """
+    return pages.select(
+        (F.lit(base_seq) + F.col("capture_id") * 2).alias("seq"), "batch_id",
+        "fingerprint", "url", "parent_url", "page_type",
+        F.lit("in_progress").alias("status"), F.col("fetched_at").alias("event_time"))
+
+
+def ledger_close(pages: DataFrame, base_seq: int) -> DataFrame:
+    """Events that mark settled pages ``processed`` at their fetch time.
+
+    A close carries no URL attributes: the fold takes those from the first
+    open, and a close for a fingerprint that was never opened adds no row.
+    """
+    return pages.select(
+        (F.lit(base_seq) + F.col("capture_id") * 2 + 1).alias("seq"), "batch_id",
+        "fingerprint", "url", F.lit(None).cast("string").alias("parent_url"),
+        F.lit(None).cast("string").alias("page_type"),
+        F.lit("processed").alias("status"), F.col("fetched_at").alias("event_time"))
+
+
 def fold_visit_ledger(events: DataFrame) -> DataFrame:
     """One row per opened fingerprint: first attributes, status, last completion."""
     return ledger_from_state(ledger_state(events))

@@ -50,7 +50,7 @@ REPORT_SCHEMA = T.StructType(
     + [T.StructField("company_jobs_in_db", T.LongType())])
 
 
-def write_report(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
+def export_report(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the report at ``path``. Part files follow the report order.
 
     ``fmt`` is ``parquet`` or ``csv``; CSV uses options under which every

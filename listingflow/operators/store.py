@@ -72,13 +72,24 @@ def write_jobs(jobs: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def append_jobs(cleaned: DataFrame, stored: DataFrame, path: str, order: str) -> DataFrame:
+    """Store the jobs among ``cleaned`` whose URL is new; return the store at ``path``.
+
+    The first record per URL wins, URLs already in ``stored`` are skipped and
+    ids continue after its largest id. Only the written rows go on downstream,
+    so a job dropped as a duplicate is never exported.
+    """
+    write_jobs(pick_new_jobs(cleaned, stored, order), path)
+    return read_jobs(cleaned.sparkSession, path)
+
+
 def read_jobs(spark: SparkSession, path: str) -> DataFrame:
     """Read the store with its declared schema."""
     schema = schemas.STORED_JOBS
     return spark.read.schema(schema).parquet(path).select(*STORE_COLUMNS)
 
 
-def write_export(jobs: DataFrame, path: str) -> None:
+def export_increment(jobs: DataFrame, path: str) -> None:
     """Add jobs to the cumulative CSV export, one folder per batch.
 
     The export keeps every row: a batch that is written again replaces its
@@ -126,10 +137,8 @@ def load_job_records(records: DataFrame, stored: DataFrame, out_dir: str,
     # Repeated deliveries are identical, so the per-URL min_by picks the same
     # winner from any copy; no wide de-duplication of whole records is needed.
     cleaned = clean.clean_jobs(spread(records.where(clean.is_valid())), as_of)
-    new = pick_new_jobs(cleaned, stored, "record_id")
-    write_jobs(new, store_path)
-    added = read_jobs(spark, store_path)
-    write_export(added, export_path)
+    added = append_jobs(cleaned, stored, store_path, "record_id")
+    export_increment(added, export_path)
     received = records.count()
     valid = records.where(clean.is_valid()).select("record_id").distinct().count()
     n_added = added.count()

@@ -117,7 +117,6 @@ def new_visit_events(captures: DataFrame, events: DataFrame) -> DataFrame:
     links, or when all its links are settled; an empty page stays open.
     Event numbers continue after the log's largest ``seq`` in capture order.
     """
-    spark = captures.sparkSession
     received = captures.where(F.col("http_status").isNotNull())
     base = events.agg(F.max("seq").alias("m")).first()["m"] or 0
     parsed = extract.parsed_pages(captures)
@@ -125,21 +124,14 @@ def new_visit_events(captures: DataFrame, events: DataFrame) -> DataFrame:
     links = discover(parsed).withColumnRenamed("parent_url", "page_url")
     children = crawl.outstanding_children(links, captures, events)
     received = urls.with_fingerprint(received, "url", "fingerprint")
-    opened = received.select(
-        (F.lit(base) + F.col("capture_id") * 2).alias("seq"), "batch_id",
-        "fingerprint", "url", "parent_url", "page_type",
-        F.lit("in_progress").alias("status"), F.col("fetched_at").alias("event_time"))
+    opened = ledger.ledger_open(received, base)
     pages = (received.select("capture_id", "batch_id", "url", "fetched_at", "fingerprint")
              .join(outcomes.select("capture_id", "outcome"), "capture_id", "left")
              .join(children.select(F.col("parent_fingerprint").alias("fingerprint"), "closed"),
                    "fingerprint", "left"))
     closes = pages.where((F.col("outcome") == "processed")
                          | ((F.col("outcome") == "waiting") & F.coalesce("closed", F.lit(False))))
-    closed = closes.select(
-        (F.lit(base) + F.col("capture_id") * 2 + 1).alias("seq"), "batch_id", "fingerprint", "url",
-        F.lit(None).cast("string").alias("parent_url"), F.lit(None).cast("string").alias("page_type"),
-        F.lit("processed").alias("status"), F.col("fetched_at").alias("event_time"))
-    del spark
+    closed = ledger.ledger_close(closes, base)
     return events.unionByName(opened).unionByName(closed)
 
 
@@ -195,8 +187,8 @@ def crawl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from listingflow.plans.store import extract_and_load_ads
     out = work_dir(spark, "crawl_run")
     captures = tables.captures(spark, data_dir)
-    stored = tables.stored_jobs(spark, data_dir)
-    events = tables.visit_log(spark, data_dir)
+    stored, events = tables.scan_store(spark, tables.table_path(data_dir, "stored_jobs"),
+                                       tables.table_path(data_dir, "visit_log"))
     rules = tables.robots_rules(spark, data_dir)
 
     ads_added, _ = extract_and_load_ads(spark, captures, stored, f"{out}/ads")
@@ -216,7 +208,7 @@ def crawl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed.unpersist()
 
     final_store = grown.select(*store.STORE_COLUMNS).unionByName(records_added.select(*store.STORE_COLUMNS))
-    report.write_report(report.job_report(final_store), f"{out}/report")
+    report.export_report(report.job_report(final_store), f"{out}/report")
 
     steps = ["ads/jobs", "records/jobs", "links", "visit_log", "ledger", "frontier", "report"]
     summary = None

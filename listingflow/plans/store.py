@@ -52,7 +52,7 @@ def job_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report, replacing any earlier one, and read it back in order."""
     path = work_dir(spark, "job_report") + "/report"
-    report.write_report(report.job_report(tables.stored_jobs(spark, data_dir)), path)
+    report.export_report(report.job_report(tables.stored_jobs(spark, data_dir)), path)
     return report.read_report(spark, path)
 
 
@@ -102,7 +102,7 @@ def extract_and_load_ads(spark: SparkSession, captures: DataFrame, stored: DataF
     new.write.mode("overwrite").parquet(f"{out_dir}/added")
     added = spark.read.parquet(f"{out_dir}/added")
     store.write_jobs(added, store_path)
-    store.write_export(added, export_path)
+    store.export_increment(added, export_path)
     checked.unpersist()
     return added.select(*store.STORE_COLUMNS, "capture_id"), store_path
 

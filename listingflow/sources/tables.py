@@ -31,6 +31,13 @@ def read_or_empty(spark: SparkSession, path: str | None, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def scan_store(spark: SparkSession, jobs_path: str | None,
+               log_path: str | None) -> tuple[DataFrame, DataFrame]:
+    """Open the job store and the visit log, each empty on a first run."""
+    return (read_or_empty(spark, jobs_path, schemas.STORED_JOBS),
+            read_or_empty(spark, log_path, schemas.VISIT_LOG))
+
+
 def captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "captures")
 

@@ -78,7 +78,7 @@ def run_ingest_stream(spark: SparkSession, source: str, stored: DataFrame, out_d
         cleaned = clean.clean_jobs(batch.where(clean.is_valid()), as_of)
         new = store.pick_new_jobs(cleaned, known, "record_id").persist()
         new.write.mode("overwrite").partitionBy("batch_id").parquet(f"{jobs_path}/epoch={epoch}")
-        store.write_export(new, f"{export_path}/epoch={epoch}")
+        store.export_increment(new, f"{export_path}/epoch={epoch}")
         (new.groupBy("company").agg(F.count(F.lit(1)).alias("jobs"))
          .write.mode("overwrite").parquet(f"{deltas_path}/epoch={epoch}"))
         new.unpersist()

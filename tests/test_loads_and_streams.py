@@ -89,10 +89,10 @@ def test_replaying_a_load_adds_nothing(spark, small_dir):
 def test_report_csv_round_trip_keeps_values(spark, odd_dir):
     rows = report.job_report(tables.stored_jobs(spark, odd_dir))
     path = os.path.join(tempfile.mkdtemp(prefix="report-"), "report")
-    report.write_report(rows, path, fmt="csv")
+    report.export_report(rows, path, fmt="csv")
     back = report.read_report(spark, path, fmt="csv")
     assert spark_rows(back) == spark_rows(rows)
-    report.write_report(rows.limit(3), path, fmt="csv")
+    report.export_report(rows.limit(3), path, fmt="csv")
     assert report.read_report(spark, path, fmt="csv").count() == 3
 
 
@@ -183,3 +183,22 @@ def test_bloom_falls_back_to_exact_beyond_its_bound(spark, small_dir, monkeypatc
     exact = {(r["capture_id"], r["position"], r["url"], r["fingerprint"])
              for r in crawl.unseen_links(spark, small_dir).where("kind = 'ad'").collect()}
     assert got == exact
+
+
+def test_first_run_store_is_empty_and_appends_replay_to_nothing(spark, odd_dir):
+    from listingflow.operators import clean
+    work = tempfile.mkdtemp(prefix="append-test-")
+    jobs, log = tables.scan_store(spark, os.path.join(work, "jobs"), os.path.join(work, "log"))
+    assert jobs.count() == 0 and log.count() == 0
+    assert jobs.schema == tables.schemas.STORED_JOBS and log.schema == tables.schemas.VISIT_LOG
+
+    records = tables.job_records(spark, odd_dir)
+    cleaned = clean.clean_jobs(records.where(clean.is_valid()))
+    first = store.append_jobs(cleaned, jobs, os.path.join(work, "jobs"), "record_id")
+    urls = [r.url for r in first.select("url").collect()]
+    assert len(urls) == len(set(urls))
+    assert sorted(r.id for r in first.select("id").collect()) == list(range(1, len(urls) + 1))
+
+    stored, _ = tables.scan_store(spark, os.path.join(work, "jobs"), None)
+    again = store.append_jobs(cleaned, stored, os.path.join(work, "again"), "record_id")
+    assert again.count() == 0
