@@ -48,12 +48,14 @@ def quarantine_reason() -> F.Column:
 
 
 def pick_new_jobs(cleaned: DataFrame, stored: DataFrame, order: str,
-                  extra: list[str] | None = None) -> DataFrame:
+                  extra: list[str] | None = None, start_after: int | None = None) -> DataFrame:
     """First cleaned record per URL, minus stored URLs, numbered after the store.
 
     ``cleaned`` holds valid records in the stored job shape plus ``order``
     and ``batch_id``. One grouped ``min_by`` picks the winner; its output is
     already partitioned by URL, so the anti join only shuffles stored URLs.
+    Ids start after ``start_after``, or after the largest id in ``stored``
+    when it is not given (``stored`` then needs an ``id`` column).
     """
     extra = extra or []
     cols = [c for c in schemas.JOB_COLUMNS if c != "id"] + ["batch_id", order] + extra
@@ -61,7 +63,7 @@ def pick_new_jobs(cleaned: DataFrame, stored: DataFrame, order: str,
                .agg(F.min_by(F.struct(*[c for c in cols if c != "url"]), F.col(order)).alias("_w"))
                .select("url", "_w.*"))
     fresh = load.new_jobs(winners, stored)
-    start = load.max_stored_id(stored)
+    start = load.max_stored_id(stored) if start_after is None else start_after
     return load.assign_job_ids(fresh, start, order).select(*STORE_COLUMNS, order, *extra)
 
 

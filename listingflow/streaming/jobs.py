@@ -5,7 +5,7 @@ source, keeps its progress in a checkpoint folder so a restart resumes where
 it stopped, and writes each micro-batch under a folder named by the batch's
 epoch. A replayed epoch rewrites its own folder and reads only earlier
 epochs, so replaying adds nothing. State never expires: the job store is
-checked with an anti join inside each micro-batch, and the ledger and failure
+probed with each micro-batch's URLs, and the ledger and failure
 counts are streaming aggregations without a watermark.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow import schemas
-from listingflow.operators import clean, crawl, extract, ledger, store
+from listingflow.operators import clean, crawl, extract, ledger, load, store
+from listingflow.operators.joins import fits_broadcast
 from listingflow.sources.tables import is_ok
 
 
@@ -67,21 +68,33 @@ def run_ingest_stream(spark: SparkSession, source: str, stored: DataFrame, out_d
     Each micro-batch is validated and cleaned, the first record per URL wins,
     URLs in the store or added by earlier micro-batches are skipped, and ids
     continue after the largest id so far.
+
+    A micro-batch is small next to the store, so the store is not shuffled
+    against it: the batch's distinct URLs are broadcast once their count is
+    checked, and the store's URL column is probed with them map-side. Only
+    the URLs that clash reach the anti join. The store's largest id is read
+    once when the stream starts; later ids come from the stream's own output.
     """
     jobs_path, export_path = f"{out_dir}/jobs", f"{out_dir}/export"
     deltas_path = f"{out_dir}/company_deltas"
-    known_base = stored.select("url", "id")
+    known_base = stored.select("url")
+    stored_max = load.max_stored_id(stored)
 
     def process(batch: DataFrame, epoch: int) -> None:
         prior = _epochs_before(spark, jobs_path, epoch)
-        known = known_base if prior is None else known_base.unionByName(prior.select("url", "id"))
-        cleaned = clean.clean_jobs(batch.where(clean.is_valid()), as_of)
-        new = store.pick_new_jobs(cleaned, known, "record_id").persist()
+        known = known_base if prior is None else known_base.unionByName(prior.select("url"))
+        start = stored_max if prior is None else max(stored_max, load.max_stored_id(prior))
+        cleaned = clean.clean_jobs(batch.where(clean.is_valid()), as_of).persist()
+        batch_urls = cleaned.select("url").distinct().persist()
+        probe = F.broadcast(batch_urls) if fits_broadcast(batch_urls) else batch_urls
+        clashes = known.join(probe, "url", "left_semi")
+        new = store.pick_new_jobs(cleaned, clashes, "record_id", start_after=start).persist()
         new.write.mode("overwrite").partitionBy("batch_id").parquet(f"{jobs_path}/epoch={epoch}")
         store.export_increment(new, f"{export_path}/epoch={epoch}")
         (new.groupBy("company").agg(F.count(F.lit(1)).alias("jobs"))
          .write.mode("overwrite").parquet(f"{deltas_path}/epoch={epoch}"))
-        new.unpersist()
+        for df in (new, batch_urls, cleaned):
+            df.unpersist()
 
     records = read_stream(spark, source, "job_records", files_per_trigger)
     return _run(records.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
