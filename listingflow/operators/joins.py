@@ -20,10 +20,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The side is cached and counted first, so the count is exact and the join
-    reuses the cached rows. Larger sides are returned unmarked and joined by
-    shuffle, where adaptive execution can still split skewed keys.
+    reuses the cached rows; what stays cached is at most ``max_rows`` short
+    rows. A larger side is released from the cache at once and returned
+    unmarked, so it is joined by shuffle, where adaptive execution can still
+    split skewed keys.
     """
     df = df.persist()
     if fits_broadcast(df, max_rows):
         return F.broadcast(df)
+    df.unpersist()
     return df

@@ -8,14 +8,11 @@ is a fresh temporary folder, as a local session has no shared one.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from listingflow.session import build_session  # noqa: E402
+from listingflow.session import build_session
 
 
 def data_root() -> str:
