@@ -3,6 +3,7 @@ plain-Python versions."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections import Counter, defaultdict
 
@@ -139,3 +140,60 @@ def test_email_pattern_is_ascii_only():
     assert EMAIL.findall("åsa@x.test") == ["sa@x.test"]
     assert EMAIL.findall("a@localhost") == []
     assert re.fullmatch(EMAIL, "first.last+tag@mail.example.se")
+
+
+def py_posting_trend(jobs: pd.DataFrame, top: int) -> list[tuple]:
+    """Weekly jobs of the ``top`` largest employers, every week between the first and last."""
+    jobs = jobs[jobs["company"].notna()]
+    totals = Counter(jobs["company"])
+    leaders = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:top]
+    want = []
+    for rank, (company, total) in enumerate(leaders, 1):
+        dates = [d for d in jobs.loc[jobs["company"] == company, "published_date"]
+                 if d is not None and not pd.isna(d)]
+        per_week = Counter(d - dt.timedelta(days=d.weekday()) for d in dates)
+        if not per_week:
+            continue
+        week, previous = min(per_week), 0
+        while week <= max(per_week):
+            n = per_week.get(week, 0)
+            iso = week.isocalendar()
+            want.append((rank, company, total, week, iso[0], iso[1], n, previous, n - previous))
+            previous = n
+            week += dt.timedelta(days=7)
+    return want
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+@pytest.mark.parametrize("top", [1, 5])
+def test_company_posting_trend(spark, request, folder, top):
+    data_dir = request.getfixturevalue(folder)
+    jobs = pd.read_parquet(f"{data_dir}/stored_jobs.parquet")
+    got = [tuple(r) for r in insights.company_posting_trend(spark, data_dir, top=top).collect()]
+    assert got == py_posting_trend(jobs, top)
+
+
+def test_company_posting_trend_fills_quiet_weeks_and_breaks_ties_by_name(spark, tmp_path):
+    from listingflow import schemas
+    rows = [
+        # Two employers with three jobs each; the tie goes to the smaller name.
+        (1, "b", dt.date(2026, 1, 5)), (2, "b", dt.date(2026, 1, 26)), (3, "b", None),
+        (4, "a", dt.date(2026, 1, 7)), (5, "a", dt.date(2026, 1, 11)), (6, "a", dt.date(2026, 1, 12)),
+        (7, None, dt.date(2026, 1, 5)), (8, None, dt.date(2026, 1, 5)), (9, None, None),
+        (10, "c", dt.date(2026, 2, 2)),
+    ]
+    full = [{f.name: None for f in schemas.STORED_JOBS.fields} | {
+        "id": i, "batch_id": 1, "url": f"https://example.test/{i}", "company": c, "published_date": d}
+        for i, c, d in rows]
+    spark.createDataFrame(full, schemas.STORED_JOBS).write.parquet(str(tmp_path / "stored_jobs.parquet"))
+    got = [tuple(r) for r in insights.company_posting_trend(spark, str(tmp_path), top=2).collect()]
+    monday = dt.date(2026, 1, 5)
+    week = dt.timedelta(days=7)
+    assert got == [
+        (1, "a", 3, monday, 2026, 2, 2, 0, 2),
+        (1, "a", 3, monday + week, 2026, 3, 1, 2, -1),
+        (2, "b", 3, monday, 2026, 2, 1, 0, 1),
+        (2, "b", 3, monday + week, 2026, 3, 0, 1, -1),
+        (2, "b", 3, monday + 2 * week, 2026, 4, 0, 0, 0),
+        (2, "b", 3, monday + 3 * week, 2026, 5, 1, 0, 1),
+    ]
