@@ -167,3 +167,12 @@ def test_cleaning_golden_rows(spark):
     assert out[3]["additional_contacts"] is None
     valid = {r["record_id"] for r in clean_ops.valid_jobs(df).collect()}
     assert valid == {1}
+
+
+def test_email_search_edge_texts(spark):
+    from listingflow.functions import contacts
+    texts = [(None,), ("",), ("no address here",), ("@",), ("mail a@b.se, or c.d@e-f.example.com!",),
+             ("x" * 600 + "@long.se short@ok.se",)]
+    df = spark.createDataFrame(texts, "t string")
+    got = [r.e for r in df.select(contacts.find_emails("t").alias("e")).collect()]
+    assert got == [None, [], [], [], ["a@b.se", "c.d@e-f.example.com"], ["short@ok.se"]]
