@@ -1,6 +1,6 @@
 """Reports about the crawl and the job data: coverage, spelling variants,
-contacts, posting trends, blocking, edited and reposted ads, ad lifetimes and
-crawl depth.
+contacts, posting trends, blocking, edited, reposted and expired ads, ad
+lifetimes and crawl depth.
 
 Every report is grouped aggregates over the tables or over the link table;
 groups keep counts and small distinct sets, never whole rows.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import contacts, html, urls
 from listingflow.functions.text import WHITESPACE_SQL, strip_ws
-from listingflow.operators import clean, extract
+from listingflow.operators import clean, extract, load
 from listingflow.operators.stages import plan_barrier
 from listingflow.plans.pages import canonical_sql
 from listingflow.sources import tables
@@ -214,6 +214,31 @@ def reposted_ads(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.min("record_id").alias("first_record_id"))
             .where(F.col("urls") >= 2))
 
+def expired_ads(spark: SparkSession, data_dir: str,
+                as_of=clean.DEFAULT_AS_OF) -> DataFrame:
+    """Stored ads whose apply date has passed and that no new record brought back.
+
+    A stored job is expired when its apply date lies before the day of
+    ``as_of`` and no valid job record of the new runs carries its URL (the
+    record URL with surrounding white space removed, matched exactly, as when
+    records are loaded). Jobs without an apply date never expire. Each row
+    gives the job, its apply date, the days since then and the batch that
+    stored it, so a run can retire ads the site no longer lists.
+
+    The only shuffle is the anti join on URL; the record side is one narrow
+    column and repeated URLs only repeat probe keys, never rows to carry.
+    """
+    day = F.to_date(F.lit(as_of))
+    stored = (tables.stored_jobs(spark, data_dir)
+              .where(F.col("apply_date") < day)
+              .select("id", "url", "title", "company", "apply_date", "batch_id"))
+    seen = (tables.job_records(spark, data_dir).where(clean.is_valid())
+            .select(load.url_key().alias("url")))
+    return (stored.join(seen, "url", "left_anti")
+            .select("id", "url", "title", "company", "apply_date",
+                    F.datediff(day, "apply_date").alias("days_expired"), "batch_id"))
+
+
 def company_posting_trend(spark: SparkSession, data_dir: str, top: int = TOP_EMPLOYERS) -> DataFrame:
     """Stored jobs per week for the largest employers, with the change from the week before.
 
@@ -300,3 +325,13 @@ k AS (
 SELECT key, list_sort(list(DISTINCT company)) AS spellings, count(*) AS rows
 FROM k GROUP BY key HAVING count(DISTINCT company) >= 2
 """
+
+EXPIRED_ADS_SQL = f"""
+SELECT s.id, s.url, s.title, s.company, s.apply_date,
+       date_diff('day', s.apply_date, DATE '{clean.DEFAULT_AS_OF.date().isoformat()}') AS days_expired,
+       s.batch_id
+FROM stored_jobs s
+WHERE s.apply_date < DATE '{clean.DEFAULT_AS_OF.date().isoformat()}'
+  AND NOT EXISTS (SELECT 1 FROM job_records r
+                  WHERE r.url <> '' AND r.title <> '' AND trim(r.url, {WHITESPACE_SQL}) = s.url)
+"""

@@ -276,3 +276,40 @@ def test_reposted_ads(spark, request, folder):
         if len(urls) >= 2:
             want.append((title, company, date, len(urls), len(rows), rows[0][1], rows[0][0]))
     assert _bag(insights.reposted_ads(spark, data_dir).collect()) == _bag(want)
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_expired_ads(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    recs = pd.read_parquet(f"{data_dir}/job_records.parquet")
+    seen = {r.url.strip(brute.WS) for r in recs.itertuples()
+            if isinstance(r.url, str) and r.url and isinstance(r.title, str) and r.title}
+    day = AS_OF.date()
+    want = []
+    for s in pd.read_parquet(f"{data_dir}/stored_jobs.parquet").itertuples():
+        if s.apply_date is None or pd.isna(s.apply_date) or s.apply_date >= day or s.url in seen:
+            continue
+        want.append((s.id, s.url, s.title, s.company, s.apply_date, (day - s.apply_date).days, s.batch_id))
+    got = insights.expired_ads(spark, data_dir).collect()
+    assert _bag(got) == _bag(want)
+
+
+def test_expired_ads_hand_made(spark, tmp_path):
+    from listingflow import schemas
+    # Made-up store and records: a job brought back with a padded URL, one
+    # brought back only by an invalid record (blank title), one without an
+    # apply date and one whose apply date is the as-of day.
+    day = AS_OF.date()
+    stored = [(1, "https://h.test/a", dt.date(2026, 11, 1)), (2, "https://h.test/b", dt.date(2026, 11, 2)),
+              (3, "https://h.test/c", None), (4, "https://h.test/d", day)]
+    records = [(10, " https://h.test/a\t", "A"), (11, "https://h.test/b", ""), (12, None, "Z")]
+    spark.createDataFrame(
+        [{f.name: None for f in schemas.STORED_JOBS.fields}
+         | {"id": i, "batch_id": 1, "url": u, "title": "", "apply_date": d} for i, u, d in stored],
+        schemas.STORED_JOBS).write.parquet(str(tmp_path / "stored_jobs.parquet"))
+    spark.createDataFrame(
+        [{f.name: None for f in schemas.JOB_RECORDS.fields}
+         | {"record_id": i, "batch_id": 31, "url": u, "title": t} for i, u, t in records],
+        schemas.JOB_RECORDS).write.parquet(str(tmp_path / "job_records.parquet"))
+    got = insights.expired_ads(spark, str(tmp_path)).collect()
+    assert [(r.id, r.days_expired) for r in got] == [(2, (day - dt.date(2026, 11, 2)).days)]
