@@ -1,6 +1,6 @@
 """Reports about the crawl and the job data: coverage, spelling variants,
-contacts, posting trends, blocking, edited, reposted and expired ads, ad
-lifetimes and crawl depth.
+contacts, posting trends, jobs per location, blocking, edited, reposted and
+expired ads, ad lifetimes and crawl depth.
 
 Every report is grouped aggregates over the tables or over the link table;
 groups keep counts and small distinct sets, never whole rows.
@@ -239,6 +239,29 @@ def expired_ads(spark: SparkSession, data_dir: str,
                     F.datediff(day, "apply_date").alias("days_expired"), "batch_id"))
 
 
+def jobs_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored jobs per location, to see where the site's ads are.
+
+    The location is trimmed and a blank one counts as missing (NULL), so a
+    padded spelling joins its plain one. Each row gives the jobs, the distinct
+    employers (company trimmed and lower-cased, blanks left out), the first
+    and last publication date and the location's share of all stored jobs.
+
+    The grouping combines map-side, so a location with a third of the store
+    costs one partial row per task; the total is a scalar subquery answered
+    from the file footers, so no row is joined against it.
+    """
+    stored = tables.stored_jobs(spark, data_dir)
+    total = stored.select(F.count(F.lit(1))).scalar()
+    company = F.nullif(F.lower(strip_ws("company")), F.lit(""))
+    return (stored.groupBy(F.nullif(strip_ws("location"), F.lit("")).alias("location"))
+            .agg(F.count(F.lit(1)).alias("jobs"),
+                 F.count_distinct(company).alias("companies"),
+                 F.min("published_date").alias("first_published"),
+                 F.max("published_date").alias("last_published"))
+            .withColumn("share", F.col("jobs") / total))
+
+
 def company_posting_trend(spark: SparkSession, data_dir: str, top: int = TOP_EMPLOYERS) -> DataFrame:
     """Stored jobs per week for the largest employers, with the change from the week before.
 
@@ -335,3 +358,11 @@ WHERE s.apply_date < DATE '{clean.DEFAULT_AS_OF.date().isoformat()}'
   AND NOT EXISTS (SELECT 1 FROM job_records r
                   WHERE r.url <> '' AND r.title <> '' AND trim(r.url, {WHITESPACE_SQL}) = s.url)
 """
+
+JOBS_PER_LOCATION_SQL = f"""
+SELECT nullif(trim(location, {WHITESPACE_SQL}), '') AS location, count(*) AS jobs,
+       count(DISTINCT nullif(lower(trim(company, {WHITESPACE_SQL})), '')) AS companies,
+       min(published_date) AS first_published, max(published_date) AS last_published,
+       count(*) / (SELECT count(*) FROM stored_jobs) AS share
+FROM stored_jobs GROUP BY 1
+"""

@@ -197,3 +197,25 @@ def test_company_posting_trend_fills_quiet_weeks_and_breaks_ties_by_name(spark,
         (2, "b", 3, monday + 2 * week, 2026, 4, 0, 0, 0),
         (2, "b", 3, monday + 3 * week, 2026, 5, 1, 0, 1),
     ]
+
+
+def test_jobs_per_location_merges_padded_spellings_and_blanks(spark, tmp_path):
+    from listingflow import schemas
+    rows = [
+        # Made-up store rows: a padded spelling of one town, a blank and a
+        # missing location, and one employer written three ways.
+        (1, "Umeå", "Acme AB", dt.date(2026, 9, 1)), (2, " Umeå\t", " ACME AB ", dt.date(2026, 9, 9)),
+        (3, "Umeå", "acme ab", None), (4, "Gävle", "", dt.date(2026, 8, 2)),
+        (5, "   ", "Beta", dt.date(2026, 8, 3)), (6, None, None, None),
+    ]
+    full = [{f.name: None for f in schemas.STORED_JOBS.fields} | {
+        "id": i, "batch_id": 1, "url": f"https://example.test/{i}", "location": loc, "company": c,
+        "published_date": d} for i, loc, c, d in rows]
+    spark.createDataFrame(full, schemas.STORED_JOBS).write.parquet(str(tmp_path / "stored_jobs.parquet"))
+    got = sorted((tuple(r) for r in insights.jobs_per_location(spark, str(tmp_path)).collect()),
+                 key=lambda r: (r[0] is None, r[0] or ""))
+    assert got == [
+        ("Gävle", 1, 0, dt.date(2026, 8, 2), dt.date(2026, 8, 2), 1 / 6),
+        ("Umeå", 3, 1, dt.date(2026, 9, 1), dt.date(2026, 9, 9), 3 / 6),
+        (None, 2, 1, dt.date(2026, 8, 3), dt.date(2026, 8, 3), 2 / 6),
+    ]
