@@ -1,6 +1,6 @@
 """Reports about the crawl and the job data: coverage, spelling variants,
-contacts, posting trends, jobs per location, blocking, edited, reposted and
-expired ads, ad lifetimes and crawl depth.
+contacts, posting trends, jobs per location, field coverage of the store,
+blocking, edited, reposted and expired ads, ad lifetimes and crawl depth.
 
 Every report is grouped aggregates over the tables or over the link table;
 groups keep counts and small distinct sets, never whole rows.
@@ -262,6 +262,28 @@ def jobs_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("share", F.col("jobs") / total))
 
 
+# Stored text fields whose filled share is tracked per batch, and the date fields.
+COVERAGE_TEXT_FIELDS = ["title", "company", "location", "category", "job_type", "description",
+                        "phone", "email", "additional_contacts"]
+COVERAGE_DATE_FIELDS = ["published_date", "apply_date"]
+
+
+def store_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored batch, the jobs and how many have each field filled.
+
+    A text field is filled when it holds more than white space; a date when
+    it is not NULL. Columns are ``jobs`` and ``<field>_filled`` per field, so
+    a run whose extraction lost a field shows up as a drop in its column.
+    One grouped aggregate over the batch id, combined map-side; the number
+    of groups is the number of runs.
+    """
+    filled = [F.count_if(F.coalesce(strip_ws(c) != "", F.lit(False))).alias(f"{c}_filled")
+              for c in COVERAGE_TEXT_FIELDS]
+    filled += [F.count_if(F.col(c).isNotNull()).alias(f"{c}_filled") for c in COVERAGE_DATE_FIELDS]
+    return (tables.stored_jobs(spark, data_dir)
+            .groupBy("batch_id").agg(F.count(F.lit(1)).alias("jobs"), *filled))
+
+
 def company_posting_trend(spark: SparkSession, data_dir: str, top: int = TOP_EMPLOYERS) -> DataFrame:
     """Stored jobs per week for the largest employers, with the change from the week before.
 
@@ -366,3 +388,12 @@ SELECT nullif(trim(location, {WHITESPACE_SQL}), '') AS location, count(*) AS job
        count(*) / (SELECT count(*) FROM stored_jobs) AS share
 FROM stored_jobs GROUP BY 1
 """
+
+STORE_FIELD_COVERAGE_SQL = (
+    "SELECT batch_id, count(*) AS jobs, "
+    + ", ".join(f"count(*) FILTER (WHERE trim({c}, {WHITESPACE_SQL}) <> '') AS {c}_filled"
+                for c in COVERAGE_TEXT_FIELDS)
+    + ", "
+    + ", ".join(f"count({c}) AS {c}_filled" for c in COVERAGE_DATE_FIELDS)
+    + " FROM stored_jobs GROUP BY batch_id"
+)

@@ -219,3 +219,22 @@ def test_jobs_per_location_merges_padded_spellings_and_blanks(spark, tmp_path):
         ("Umeå", 3, 1, dt.date(2026, 9, 1), dt.date(2026, 9, 9), 3 / 6),
         (None, 2, 1, dt.date(2026, 8, 3), dt.date(2026, 8, 3), 2 / 6),
     ]
+
+
+def test_store_field_coverage_counts_only_filled_values(spark, tmp_path):
+    from listingflow import schemas
+    # Made-up store rows over two batches: blank, padded and missing values.
+    rows = [
+        {"id": 1, "batch_id": 1, "title": "Kock", "company": " \t", "phone": "070-1", "apply_date": dt.date(2026, 9, 1)},
+        {"id": 2, "batch_id": 1, "title": "", "company": "Acme", "description": " "},
+        {"id": 3, "batch_id": 2, "title": " Städare ", "email": "a@b.test", "published_date": dt.date(2026, 8, 1)},
+    ]
+    full = [{f.name: None for f in schemas.STORED_JOBS.fields}
+            | {"url": f"https://example.test/{r['id']}"} | r for r in rows]
+    spark.createDataFrame(full, schemas.STORED_JOBS).write.parquet(str(tmp_path / "stored_jobs.parquet"))
+    got = {r.batch_id: r.asDict() for r in insights.store_field_coverage(spark, str(tmp_path)).collect()}
+    zero = {f"{c}_filled": 0 for c in insights.COVERAGE_TEXT_FIELDS + insights.COVERAGE_DATE_FIELDS}
+    assert got[1] == zero | {"batch_id": 1, "jobs": 2, "title_filled": 1, "company_filled": 1,
+                             "phone_filled": 1, "apply_date_filled": 1}
+    assert got[2] == zero | {"batch_id": 2, "jobs": 1, "title_filled": 1, "email_filled": 1,
+                             "published_date_filled": 1}
