@@ -1,6 +1,7 @@
 """Reports about the crawl and the job data: coverage, spelling variants,
-contacts, posting trends, jobs per location, field coverage of the store,
-blocking, edited, reposted and expired ads, ad lifetimes and crawl depth.
+contacts, posting trends, category mix per employer, jobs per location, field
+coverage of the store, blocking, edited, reposted and expired ads, ad lifetimes
+and crawl depth.
 
 Every report is grouped aggregates over the tables or over the link table;
 groups keep counts and small distinct sets, never whole rows.
@@ -284,6 +285,31 @@ def store_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("batch_id").agg(F.count(F.lit(1)).alias("jobs"), *filled))
 
 
+def company_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employer, the stored jobs in each category, ranked within the employer.
+
+    The employer is the company trimmed and lower-cased (blank or missing
+    companies are left out); the stored category text is split on ", " and
+    each piece trimmed, blank pieces dropped, so a job with several
+    categories counts once in each. ``rank`` orders an employer's categories
+    by jobs, ties by category name, to show what each employer hires for.
+
+    The count combines map-side on (employer, category); the rank window
+    then runs over those counts, so an employer with a third of the store
+    brings only one row per category to its window.
+    """
+    company = F.lower(strip_ws("company"))
+    pieces = (tables.stored_jobs(spark, data_dir)
+              .select(company.alias("company"),
+                      F.explode(F.split("category", ", ")).alias("category"))
+              .select("company", strip_ws("category").alias("category"))
+              .where((F.col("company") != "") & (F.col("category") != "")))
+    counts = pieces.groupBy("company", "category").agg(F.count(F.lit(1)).alias("jobs"))
+    rank = F.row_number().over(Window.partitionBy("company")
+                               .orderBy(F.col("jobs").desc(), F.col("category").asc()))
+    return counts.withColumn("rank", rank)
+
+
 def company_posting_trend(spark: SparkSession, data_dir: str, top: int = TOP_EMPLOYERS) -> DataFrame:
     """Stored jobs per week for the largest employers, with the change from the week before.
 
@@ -397,3 +423,18 @@ STORE_FIELD_COVERAGE_SQL = (
     + ", ".join(f"count({c}) AS {c}_filled" for c in COVERAGE_DATE_FIELDS)
     + " FROM stored_jobs GROUP BY batch_id"
 )
+
+COMPANY_CATEGORY_MIX_SQL = f"""
+WITH pieces AS (
+  SELECT lower(trim(company, {WHITESPACE_SQL})) AS company,
+         trim(unnest(string_split(category, ', ')), {WHITESPACE_SQL}) AS category
+  FROM stored_jobs
+),
+counts AS (
+  SELECT company, category, count(*) AS jobs FROM pieces
+  WHERE company <> '' AND category <> '' GROUP BY company, category
+)
+SELECT company, category, jobs,
+       row_number() OVER (PARTITION BY company ORDER BY jobs DESC, category ASC) AS rank
+FROM counts
+"""

@@ -238,3 +238,18 @@ def test_store_field_coverage_counts_only_filled_values(spark, tmp_path):
                              "phone_filled": 1, "apply_date_filled": 1}
     assert got[2] == zero | {"batch_id": 2, "jobs": 1, "title_filled": 1, "email_filled": 1,
                              "published_date_filled": 1}
+
+
+def test_company_category_mix_splits_categories_and_ranks_ties_by_name(spark, tmp_path):
+    from listingflow import schemas
+    # Made-up store rows: one employer in three spellings, a job with two
+    # categories and a blank piece, and rows without company or category.
+    rows = [(1, "Acme AB", "Vård, IT"), (2, " ACME AB", "IT"), (3, "acme ab", "Bygg,  , Vård"),
+            (4, "Beta", "IT"), (5, "", "IT"), (6, None, "IT"), (7, "Beta", None)]
+    full = [{f.name: None for f in schemas.STORED_JOBS.fields} | {
+        "id": i, "batch_id": 1, "url": f"https://example.test/{i}", "company": c, "category": cat}
+        for i, c, cat in rows]
+    spark.createDataFrame(full, schemas.STORED_JOBS).write.parquet(str(tmp_path / "stored_jobs.parquet"))
+    got = sorted(tuple(r) for r in insights.company_category_mix(spark, str(tmp_path)).collect())
+    assert got == [("acme ab", "Bygg", 1, 3), ("acme ab", "IT", 2, 1), ("acme ab", "Vård", 2, 2),
+                   ("beta", "IT", 1, 1)]
