@@ -43,7 +43,11 @@ _KINDS = _byte_kinds()
 def text_statistics(text: str | None) -> list[float]:
     """The numbers of ``STATISTICS`` for one whole text; zeros if it has no words."""
     data = (text or "").encode()
-    words = word_hashes(data)
+    return statistics_of(data, word_hashes(data))
+
+
+def statistics_of(data: bytes, words: np.ndarray) -> list[float]:
+    """The same from the UTF-8 text and the hashes of its words."""
     if not len(words):
         return [0.0] * len(STATISTICS)
     counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
@@ -71,7 +75,7 @@ class BoostedTrees:
         self.start = float(np.log(share / (1 - share)))
         quantiles = np.linspace(0, 1, BINS + 1)[1:-1]
         self.edges = (np.quantile(rows, quantiles, axis=0).T if len(rows)
-                      else np.zeros((len(STATISTICS), BINS - 1)))
+                      else np.zeros((rows.shape[1], BINS - 1)))
         inner = 2 ** DEPTH - 1
         self.features = np.zeros((TREES, inner), np.int64)
         self.bins = np.full((TREES, inner), BINS, np.int64)
