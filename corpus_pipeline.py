@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from listingflow.llm.language import UNKNOWN, identify_language, learn_profiles
 from listingflow.llm.mixing import mix_domains, train_domains
-from listingflow.llm.near_duplicates import near_duplicates
+from listingflow.llm.near_duplicates import without_near_duplicates
 from listingflow.llm.packing import TOKENIZER_FILE, pack_documents
 from listingflow.llm.secret_scan import redact_secrets
 from listingflow.llm.tables import read_corpus, saved
@@ -28,9 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    # A repeated row is a copy of itself, so one row per id stays.
-    return docs.join(kept, F.col("doc_id").eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    return without_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

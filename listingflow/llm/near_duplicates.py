@@ -70,10 +70,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(shingles))
             prints.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             bands.append(_band_keys(signature(shingles)) if len(shingles) else None)
-        yield pa.record_batch([batch.column("doc_id"), batch.column("text_hash"),
+        yield pa.record_batch([batch.column("doc_id"), batch.column("_text_hash"),
                                pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
                                pa.array(bands, pa.list_(pa.int64()))],
-                              ["doc_id", "text_hash", "n_shingles", "set_id", "bands"])
+                              ["doc_id", "_text_hash", "n_shingles", "set_id", "bands"])
 
 
 def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
@@ -126,31 +126,27 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
             .applyInPandas(_links_in_block, "a binary, b binary"))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group documents whose word shingles overlap by three quarters or more.
+def _keyed(documents: DataFrame) -> DataFrame:
+    """With ``_row_id`` and ``_text_hash``, which tell texts apart where an id is missing or repeated."""
+    return documents.withColumns({"_row_id": F.coalesce("doc_id", F.lit(-1)).cast("long"),
+                                  "_text_hash": F.xxhash64("text")})
 
-    Takes ``documents`` with ``doc_id`` and ``text``; other columns are ignored.
-    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
-    (smallest id reachable over links) and ``kept`` (true for that id).
 
-    Repeated rows each get a row and share a group. Texts that are NULL, empty
-    or only white space have no shingles, link with nothing and are kept. An
-    empty table gives an empty result.
+def _grouped(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``_text_hash``, ``n_shingles`` and the ``root`` of its group for each row.
 
     Documents with equal shingle sets are one node from the start, so copies
     never meet in a bucket. First each bucket's members are compared around
     the bucket's smallest node, then every bucket that still holds several
     components is searched in full.
     """
-    # The hash tells texts apart where an id is missing or repeated.
-    documents = documents.select(F.coalesce("doc_id", F.lit(-1)).cast("long").alias("row_id"),
-                                 F.xxhash64("text").alias("text_hash"), "doc_id", "text")
+    documents = _keyed(documents.select("doc_id", "text"))
     sketches = saved(
-        documents.select("doc_id", "text_hash", "text").mapInArrow(
-            _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>"),
+        documents.select("doc_id", "_text_hash", "text").mapInArrow(
+            _sketch, "doc_id long, _text_hash long, n_shingles long, set_id binary, bands array<long>"),
         "sketches")
     nodes = sketches.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("row_id"), "text_hash")).alias("source"),
+        F.min(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("_row_id"), "_text_hash")).alias("source"),
         F.first("bands").alias("bands"))
     in_bands = nodes.select("set_id", "source", F.explode("bands").alias("bucket"))
     shared = (in_bands.groupBy("bucket").agg(F.min("set_id").alias("pivot"), F.count(F.lit(1)).alias("n"))
@@ -158,7 +154,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = saved(in_bands.join(shared, "bucket"), "buckets")
 
     wanted = members.select("set_id", "source.*").distinct()
-    texts = saved(wanted.join(documents.drop("doc_id"), ["row_id", "text_hash"])
+    texts = saved(wanted.join(documents.drop("doc_id"), ["_row_id", "_text_hash"])
                   .dropDuplicates(["set_id"]).select("set_id", "text"), "texts")
     stars = members.where("set_id != pivot").select("pivot", "set_id").distinct()
     stars = stars.union(stars.select("pivot", F.col("pivot").alias("set_id")).distinct())
@@ -173,8 +169,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     second = saved(_links(labelled.join(mixed, "bucket"), texts), "links")
 
     roots = connected_components(first.union(second)).withColumnRenamed("node", "set_id")
-    rows = sketches.select("doc_id", "n_shingles", "set_id").join(roots, "set_id", "left")
-    rows = rows.withColumn("root", F.coalesce("root", "set_id"))
+    return (sketches.drop("bands").join(roots, "set_id", "left")
+            .select("doc_id", "_text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root")))
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """Group documents whose word shingles overlap by three quarters or more.
+
+    Takes ``documents`` with ``doc_id`` and ``text``; other columns are ignored.
+    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
+    (smallest id reachable over links) and ``kept`` (true for that id).
+
+    Repeated rows each get a row and share a group. Texts that are NULL, empty
+    or only white space have no shingles, link with nothing and are kept. An
+    empty table gives an empty result.
+    """
+    rows = _grouped(documents)
     smallest = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     component = F.coalesce("smallest", "doc_id")
     return (rows.join(smallest, "root", "left")
@@ -182,6 +192,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row left of each group: that of the smallest id.
+
+    Of repeated rows one stays; a row without an id stays only if its group
+    has no row with one. Texts without words are in no group and all stay.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(-1)).alias("_row_id"),
+                           "_text_hash")).alias("first")
+    kept = _grouped(documents).where("root IS NOT NULL").groupBy("root").agg(first).select(
+        "first._row_id", "first._text_hash")
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    keys = ["_row_id", "_text_hash"]
+    chosen = _keyed(documents.where(has_words)).join(kept, keys, "left_semi").dropDuplicates(keys)
+    return chosen.select(*documents.columns).union(documents.where(~has_words))
+
+
 def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(read_corpus(spark, data_dir, "documents"))
