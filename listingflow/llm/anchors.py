@@ -53,31 +53,29 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:count], behind[width - 1:width - 1 + count])
 
 
-def find_anchors(data: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first and last stretch of each anchor of ``data``.
+def find_anchors(data: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
+    """Hash, first stretch, last stretch and number of places of each anchor.
 
     Each stretch of ``reach`` bytes, named by where it starts, belongs to
     exactly one anchor. An anchor serves as long as it is a smallest one, so
-    runs of one repeated word don't make an anchor at every place.
+    runs of one repeated word don't make an anchor at every place; the number
+    of places tells how often its 64 bytes stand in the stretches it serves.
     """
     hashes = rolling_hashes(data, ANCHOR_BYTES)
     width = reach - ANCHOR_BYTES + 1
-    if len(hashes) < width:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    lowest = _sliding_minimum(hashes, width)
-    # Stretches with one smallest value in a row form a run; a run ends early
-    # only where its anchor drops out and an equal one takes over.
-    edges = np.concatenate([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, [len(lowest)]])
-    names, firsts, lasts = [], [], []
-    for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-        while low < high:
-            if high - low > 1:
-                place = low + width - 1 - int((hashes[low:low + width][::-1] == lowest[low]).argmax())
-                end = min(high, place + 1)
-            else:
-                end = high
-            names.append(lowest[low])
-            firsts.append(low)
-            lasts.append(end - 1)
-            low = end
-    return np.array(names, np.uint64), np.array(firsts), np.array(lasts)
+    names, rows = [], []
+    if len(hashes) >= width:
+        lowest = _sliding_minimum(hashes, width)
+        edges = np.concatenate([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, [len(lowest)]]).tolist()
+        for low, high in zip(edges[:-1], edges[1:], strict=True):
+            # A run of one smallest value ends early where its anchor drops out
+            # and an equal one takes over.
+            hits = low + np.flatnonzero(hashes[low:high - 1 + width] == lowest[low])
+            while low < high:
+                end = min(high, int(hits[np.searchsorted(hits, low + width) - 1]) + 1)
+                inside = np.searchsorted(hits, end - 1 + width) - np.searchsorted(hits, low)
+                names.append(lowest[low])
+                rows.append((low, end - 1, inside))
+                low = end
+    columns = np.array(rows, np.int64).reshape(-1, 3).T
+    return np.array(names, np.uint64), *columns

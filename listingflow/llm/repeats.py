@@ -40,11 +40,11 @@ def _text_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = [(key, *find_anchors(np.frombuffer(text.as_py(), np.uint8), REPEAT_BYTES))
                  for key, text in zip(batch.column("key").to_pylist(), batch.column("text").cast(pa.binary()),
                                       strict=True)]
-        keys = [key for key, names, _, _ in found for _ in names]
-        columns = [np.concatenate([row[i] for row in found]) for i in (1, 2, 3)] if found else [np.empty(0, int)] * 3
+        keys = [key for key, names, *_ in found for _ in names]
+        columns = [np.concatenate([row[i] for row in found]) for i in (1, 2, 3, 4)] if found else [np.empty(0, int)] * 4
         yield pa.record_batch([pa.array(keys, pa.binary()), pa.array(columns[0].view(np.int64)),
-                               pa.array(columns[1].astype(np.int64)), pa.array(columns[2].astype(np.int64))],
-                              ["key", "anchor", "first", "last"])
+                               *[pa.array(column, pa.int64()) for column in columns[1:]]],
+                              ["key", "anchor", "first", "last", "places"])
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,13 +62,19 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _search(shard: pd.DataFrame) -> pd.DataFrame:
     """Spans of a shard's texts that lie in repeated strings."""
-    lengths = shard["stretch"].map(len).to_numpy()
-    offsets = np.cumsum(lengths + 1) - lengths - 1
-    low, high = _runs(matching_statistics(shard["stretch"].tolist()) >= REPEAT_BYTES)
+    # Copies of a stretch repeat as a whole and are indexed once.
+    names, stretches = pd.factorize(shard["stretch"])
+    lengths = np.array([len(s) for s in stretches]) + 1
+    offsets = np.cumsum(lengths) - lengths
+    copied = np.repeat(np.bincount(names) > 1, lengths)
+    room = np.repeat(offsets + lengths - 1, lengths) - np.arange(len(copied))
+    repeated = (matching_statistics(list(stretches)) >= REPEAT_BYTES) | (copied & (room >= REPEAT_BYTES))
+    low, high = _runs(repeated)
     at = np.searchsorted(offsets, low, "right") - 1
-    shift = shard["first"].to_numpy()[at] - offsets[at]
-    return pd.DataFrame({"key": shard["key"].to_numpy()[at], "begin": low + shift,
-                         "end": high - 1 + shift + REPEAT_BYTES})
+    runs = pd.DataFrame({"name": at, "low": low - offsets[at], "high": high - offsets[at]})
+    found = pd.DataFrame({"name": names, "key": shard["key"], "first": shard["first"]}).merge(runs, on="name")
+    return pd.DataFrame({"key": found["key"], "begin": found["first"] + found["low"],
+                         "end": found["first"] + found["high"] - 1 + REPEAT_BYTES})
 
 
 def _string_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +121,11 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     sizes = saved(documents.select("doc_id", "key", F.octet_length("text").cast("long").alias("n_bytes"),
                                    F.sha2(F.col("text").cast("binary"), 256).alias("whole_sha256")), "sizes")
     long_texts = documents.where(F.octet_length("text") >= REPEAT_BYTES).select("key", "text")
-    anchors = saved(long_texts.mapInArrow(_text_anchors, "key binary, anchor long, first long, last long")
+    anchors = saved(long_texts.mapInArrow(_text_anchors, "key binary, anchor long, first long, last long, places long")
                     .distinct(), "anchors")
-    common = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # A string can also start twice within the stretches of one anchor.
+    common = (anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum("places").alias("places"))
+              .where("places > 1").select("anchor", "n"))
     repeated = (anchors.join(common, "anchor").groupBy("key")
                 .agg(F.collect_list(F.struct("anchor", "n", "first", "last")).alias("anchors")))
     texts = saved(long_texts.dropDuplicates(["key"]).join(repeated, "key"), "texts")
