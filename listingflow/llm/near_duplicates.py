@@ -28,7 +28,7 @@ BANDS = 32
 BAND_WIDTH = 4
 LINK_PERCENT = 75
 # Distinct texts compared in one task at a time.
-BLOCK_TEXTS = 256
+BLOCK_TEXTS = 2048
 
 _SHIFTS = np.arange(BANDS * BAND_WIDTH, dtype=np.uint32)[:, None]
 _SCATTER = np.uint32(0x7FEB352D), np.uint32(0x846CA68B)
