@@ -164,8 +164,11 @@ def _grouped(documents: DataFrame) -> DataFrame:
     roots = connected_components(first)
     labelled = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "bucket", "set_id", F.coalesce("root", "set_id").alias("component"))
-    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("bucket"))
+    # Near copies share many buckets; one of those with the same members is enough.
+    members_hash = F.struct(*[F.bit_xor(F.xxhash64("set_id", F.lit(i))) for i in range(2)]).alias("members")
+    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                            members_hash)
+             .where("low != high").groupBy("members").agg(F.min("bucket").alias("bucket")).select("bucket"))
     second = saved(_links(labelled.join(mixed, "bucket"), texts), "links")
 
     roots = connected_components(first.union(second)).withColumnRenamed("node", "set_id")
@@ -189,7 +192,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     component = F.coalesce("smallest", "doc_id")
     return (rows.join(smallest, "root", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
+                    F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:

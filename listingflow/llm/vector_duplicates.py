@@ -193,7 +193,7 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
     component = F.coalesce("smallest", "vec_id")
     return joined.join(smallest, "root", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
+        F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
