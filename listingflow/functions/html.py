@@ -59,6 +59,15 @@ def _matches(tag, classes, selector) -> bool:
     return tag == name and wanted <= classes
 
 
+LISTS = frozenset({"ul", "ol", "menu"})
+PARAGRAPH_SCOPES = frozenset({"button", "table", "td", "th", "caption", "object", "template"})
+# Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = frozenset({
+    "address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form",
+    "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "ul",
+})
+
+
 class _PageParser(HTMLParser):
     """Collects the profile's fields while tracking the open-element stack."""
 
@@ -81,7 +90,27 @@ class _PageParser(HTMLParser):
         self.data_text = None
         self.nodes = None
 
+    def parse_html_declaration(self, i):
+        """Read a marked section such as ``<![foo[bar]]>`` as a comment, as browsers do."""
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
+    def _close_implied(self, tag):
+        """Close what the new element ends without an end tag: a list item or a paragraph."""
+        ended, scope = ("li", LISTS) if tag == "li" else ("p", PARAGRAPH_SCOPES)
+        if tag != "li" and tag not in ENDS_PARAGRAPH:
+            return
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] == ended:
+                while len(self.stack) > i:
+                    self._pop()
+                return
+            if self.stack[i][0] in scope:
+                return
+
     def handle_starttag(self, tag, attrs):
+        self._close_implied(tag)
         attrs_d = {}
         for key, value in attrs:
             attrs_d.setdefault(key, value)

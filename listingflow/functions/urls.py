@@ -162,7 +162,7 @@ def listing_page(url) -> Column:
     """The ``page`` value as a whole number: 1 when absent, NULL when not a number."""
     value = first_non_blank(query_values(url, "page"))
     stripped = strip_ws(value)
-    number = F.when(stripped.rlike(r"^[+-]?\d{1,10}$"), stripped.try_cast("int"))
+    number = F.when(stripped.rlike(r"^[+-]?\d+$"), stripped.try_cast("int"))
     return F.when(value.isNull(), F.lit(1)).otherwise(number)
 
 

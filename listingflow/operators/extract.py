@@ -119,7 +119,7 @@ def listing_navigation(parsed: DataFrame) -> DataFrame:
     pages = urls.with_resolved(pages, "url", "_step", "next_url")
     return pages.select(
         "capture_id",
-        F.when(F.col("_count").rlike(r"^[+-]?\d{1,10}$"), F.col("_count").try_cast("int"))
+        F.when(F.col("_count").rlike(r"^[+-]?\d+$"), F.col("_count").try_cast("int"))
         .alias("page_count"),
         "next_url", strip_ws(F.col("page.date_text")).alias("last_date_text"))
 
@@ -128,7 +128,8 @@ def listing_navigation(parsed: DataFrame) -> DataFrame:
 
 _STATE_SCHEMA = "struct<props:struct<pageProps:struct<initialApolloState:map<string,string>>>>"
 _PATH = ["props", "pageProps", "initialApolloState", "ROOT_QUERY"]
-_FALSY_JSON = ["{}", "[]", "null", "0", "0.0", '""', "false"]
+# Documents that hold nothing, however much white space is in them.
+_EMPTY_DOCUMENT = r'''^\s*(\{\s*\}|\[\s*\]|null|-?0(\.0+)?|""|false)\s*$'''
 
 ENTITY_FIELDS = {
     "title": "subject", "company": "corpName", "published_date": "publishedDate",
@@ -145,10 +146,10 @@ def _is_object(v: Column) -> Column:
 
 def _first_ref(root_query_text: Column) -> Column:
     """The first root-query value, in document order, that is an object with a non-empty string ``__ref``."""
-    entries = F.map_entries(F.from_json(root_query_text, "map<string,string>"))
+    entries = F.map_entries(F.from_json(root_query_text, "map<string,variant>"))
 
     def ref_of(entry):
-        value = F.try_parse_json(entry["value"])
+        value = entry["value"]  # a variant, so text that looks like an object stays text
         ref = F.try_variant_get(value, "$.__ref", "variant")
         return F.when(_is_object(value) & (F.schema_of_variant(ref) == "STRING"),
                       F.try_variant_get(value, "$.__ref", "string"))
@@ -158,10 +159,8 @@ def _first_ref(root_query_text: Column) -> Column:
 
 
 def _is_falsy(payload: Column, v: Column) -> Column:
-    """JSON null, {}, [], 0, "" or false. Such documents are short, so only
-    short payloads are serialised to check."""
-    short = F.length(payload) <= 32
-    return F.is_variant_null(v) | (short & F.coalesce(F.to_json(v).isin(*_FALSY_JSON), F.lit(False)))
+    """JSON null, {}, [], 0, "" or false."""
+    return F.is_variant_null(v) | payload.rlike(_EMPTY_DOCUMENT)
 
 
 def embedded_json(parsed: DataFrame) -> DataFrame:

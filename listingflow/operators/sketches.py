@@ -38,8 +38,8 @@ def bloom_size(expected: int, fpp: float) -> tuple[int, int]:
 
 def bloom_positions(key: Column, bits: int, hashes: int) -> Column:
     """The ``hashes`` bit positions of a key, as an array of longs."""
-    h1 = F.xxhash64(key)
-    h2 = F.hash(key).cast("long")
+    h1 = F.pmod(F.xxhash64(key), F.lit(bits))
+    h2 = F.pmod(F.hash(key).cast("long"), F.lit(bits))
     return F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)),
                        lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(bits)))
 

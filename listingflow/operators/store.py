@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from listingflow import schemas
 from listingflow.functions import text
 from listingflow.operators import clean, load
-from listingflow.sources.tables import spread
+from listingflow.sources.tables import read_or_empty, spread
 
 STORE_COLUMNS = schemas.JOB_COLUMNS + ["batch_id"]
 
@@ -74,15 +74,32 @@ def write_jobs(jobs: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def append_jobs(cleaned: DataFrame, stored: DataFrame, path: str, order: str) -> DataFrame:
-    """Store the jobs among ``cleaned`` whose URL is new; return the store at ``path``.
+def load_name(records: DataFrame, order: str) -> str:
+    """A name for a load that a replay of the same records gives again."""
+    first, last, n = records.agg(F.min(order), F.max(order), F.count_distinct(order)).first()
+    return f"{first}-{last}-{n}"
 
-    The first record per URL wins, URLs already in ``stored`` are skipped and
-    ids continue after its largest id. Only the written rows go on downstream,
-    so a job dropped as a duplicate is never exported.
+
+def append_jobs(cleaned: DataFrame, stored: DataFrame, path: str, order: str,
+                load_id: str | None = None) -> DataFrame:
+    """Store the jobs among ``cleaned`` whose URL is new; return the jobs added.
+
+    The first record per URL wins. URLs in ``stored`` or in other loads of the
+    store at ``path`` are skipped, and ids continue after the largest of both.
+    Each load has a folder of its own, so a batch can come in several parts. A
+    replay replaces its own folder only and finds the same jobs new again.
+    Only the written rows go on downstream, so a job dropped as a duplicate is
+    never exported.
     """
-    write_jobs(pick_new_jobs(cleaned, stored, order), path)
-    return read_jobs(cleaned.sparkSession, path)
+    spark = cleaned.sparkSession
+    name = load_id or load_name(cleaned, order)
+    known = stored.select("id", "url")
+    others = read_or_empty(spark, path, T.StructType(
+        [*schemas.STORED_JOBS.fields, T.StructField("load", T.StringType())]))
+    known = known.unionByName(others.where(F.col("load") != name).select("id", "url"))
+    own = f"{path}/load={name}"
+    write_jobs(pick_new_jobs(cleaned, known, order), own)
+    return read_jobs(spark, own)
 
 
 def read_jobs(spark: SparkSession, path: str) -> DataFrame:
@@ -139,8 +156,9 @@ def load_job_records(records: DataFrame, stored: DataFrame, out_dir: str,
     # Repeated deliveries are identical, so the per-URL min_by picks the same
     # winner from any copy; no wide de-duplication of whole records is needed.
     cleaned = clean.clean_jobs(spread(records.where(clean.is_valid())), as_of)
-    added = append_jobs(cleaned, stored, store_path, "record_id")
-    export_increment(added, export_path)
+    name = load_name(records, "record_id")
+    added = append_jobs(cleaned, stored, store_path, "record_id", name)
+    export_increment(added, f"{export_path}/load={name}")
     received = records.count()
     valid = records.where(clean.is_valid()).select("record_id").distinct().count()
     n_added = added.count()

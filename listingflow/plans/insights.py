@@ -40,7 +40,7 @@ def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = parsed.select(
         urls.listing_category("url").alias("category"),
         urls.listing_page("url").alias("page_number"),
-        F.when(count_text.rlike(r"^[+-]?\d{1,10}$"), count_text.try_cast("int")).alias("page_count"),
+        F.when(count_text.rlike(r"^[+-]?\d+$"), count_text.try_cast("int")).alias("page_count"),
         F.col("url"), F.col("page.ad_hrefs").alias("hrefs"))
     ads = urls.with_resolved(pages.withColumn("href", F.explode_outer("hrefs")),
                              "url", "href", "_ad_url")
