@@ -132,35 +132,32 @@ def fingerprint(url) -> Column:
 
 
 def query_values(url, name: str) -> Column:
-    """All values of one query parameter, percent-decoded with ``+`` as space.
+    """All non-empty values of one query parameter, percent-decoded with ``+`` as space.
 
     The query is the text after the first ``?`` and before any ``#``; pieces
-    split on ``&`` and on the first ``=``. Names match exactly after decoding.
+    split on ``&`` and on the first ``=``. Names match exactly as written. A
+    percent sign that starts no escape stays as it is.
     """
-    url = col_of(url)
-    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
-    pieces = F.filter(F.split(query, "&", -1), lambda p: F.instr(p, "=") > 0)
-
-    def decode(text):
-        return F.coalesce(F.try_url_decode(text), text)
-
-    named = F.filter(pieces, lambda p: decode(F.substring_index(p, "=", 1)) == F.lit(name))
-    return F.transform(named, lambda p: decode(F.substring(p, F.instr(p, "=") + 1, 1 << 30)))
+    query = F.regexp_extract(col_of(url), r"^[^?#]*\?([^#]*)", 1)
+    start = f"{name}="
+    named = F.filter(F.split(query, "&", -1),
+                     lambda p: p.startswith(start) & (F.length(p) > len(start)))
 
+    def decode(piece):
+        value = F.substring(piece, len(start) + 1, 1 << 30)
+        return F.url_decode(F.regexp_replace(value, "%(?![0-9A-Fa-f]{2})", "%25"))
 
-def first_non_blank(values) -> Column:
-    """The first value that is not only white space, or NULL."""
-    return F.get(F.filter(col_of(values), lambda v: strip_ws(v) != ""), 0)
+    return F.transform(named, decode)
 
 
 def listing_category(url) -> Column:
     """The ``filters`` value of a listing URL, or ``-`` when there is none."""
-    return F.coalesce(first_non_blank(query_values(url, "filters")), F.lit("-"))
+    return F.coalesce(F.get(query_values(url, "filters"), 0), F.lit("-"))
 
 
 def listing_page(url) -> Column:
     """The ``page`` value as a whole number: 1 when absent, NULL when not a number."""
-    value = first_non_blank(query_values(url, "page"))
+    value = F.get(query_values(url, "page"), 0)
     stripped = strip_ws(value)
     number = F.when(stripped.rlike(r"^[+-]?\d+$"), stripped.try_cast("int"))
     return F.when(value.isNull(), F.lit(1)).otherwise(number)

@@ -2,8 +2,8 @@
 page outcomes, parent completion, the frontier and reachability.
 
 Links come from ``extract.page_links``; every step here is a column
-expression, a join or a grouped aggregate. Sides that are broadcast are
-checked for size first (``joins.broadcast_if_small``).
+expression, a join or a grouped aggregate. Adaptive execution chooses each
+join from the measured bytes of its sides.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import dates, urls
 from listingflow.operators import extract
-from listingflow.operators.joins import broadcast_if_small
 from listingflow.session import checkpoint_root
 
 FAILURE_LABELS = ("not_found", "blocked", "http_error", "timeout", "unknown")
@@ -72,8 +71,7 @@ def seen_fingerprints(events: DataFrame) -> DataFrame:
 
 def unseen_links(links: DataFrame, events: DataFrame) -> DataFrame:
     """Links not known to the ledger, plus every link flagged to bypass the test."""
-    seen = broadcast_if_small(seen_fingerprints(events).withColumn("_seen", F.lit(True)),
-                              max_rows=2_000_000)
+    seen = seen_fingerprints(events).withColumn("_seen", F.lit(True))
     return (links.join(seen, "fingerprint", "left")
             .where(F.col("bypass_seen") | F.col("_seen").isNull())
             .drop("_seen"))
@@ -88,7 +86,6 @@ def allowed_links(links: DataFrame, rules: DataFrame) -> DataFrame:
     """
     per_host = (rules.groupBy(F.lower("host").alias("_host"))
                 .agg(F.collect_list(F.struct("prefix", "allow")).alias("_rules")))
-    per_host = broadcast_if_small(per_host, max_rows=100_000)
     target = urls.path_and_query("url")
     with_rules = (links.withColumn("_host", urls.host_of("url"))
                   .withColumn("_target", target)
@@ -144,12 +141,12 @@ def outstanding_children(links: DataFrame, captures: DataFrame, events: DataFram
     A child is settled when a response for its fingerprint was received (an
     HTTP error counts, a transport failure does not) or when it was dropped
     as already seen. A parent with nothing outstanding is closed. Completion
-    goes one level deep.
+    goes one level deep. Anchors without an address count as no link.
+    ``last_answer`` is when the last child answered.
     """
     answered = (urls.with_fingerprint(captures.where(F.col("http_status").isNotNull()),
                                       "url", "fingerprint")
-                .select("fingerprint").distinct()
-                .withColumn("_answered", F.lit(True)))
+                .groupBy("fingerprint").agg(F.min("fetched_at").alias("_answered")))
     seen = seen_fingerprints(events).withColumn("_seen", F.lit(True))
     settled = (links.join(answered, "fingerprint", "left")
                .join(seen, "fingerprint", "left")
@@ -157,8 +154,9 @@ def outstanding_children(links: DataFrame, captures: DataFrame, events: DataFram
                            | (F.col("_seen").isNotNull() & ~F.col("bypass_seen"))))
     return (settled.groupBy("parent_fingerprint")
             .agg(F.min("page_url").alias("parent_url"),
-                 F.count(F.lit(1)).alias("links"),
-                 F.count_if("_settled").alias("settled"))
+                 F.count("url").alias("links"),
+                 F.count_if(F.col("_settled") & F.col("url").isNotNull()).alias("settled"),
+                 F.max("_answered").alias("last_answer"))
             .withColumn("outstanding", F.col("links") - F.col("settled"))
             .withColumn("closed", F.col("outstanding") == 0))
 

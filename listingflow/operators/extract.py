@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from listingflow.functions import html, urls
 from listingflow.functions.text import strip_ws
 from listingflow.operators.stages import plan_barrier
-from listingflow.sources.tables import is_ok, spread
+from listingflow.sources.tables import is_ok
 
 ROUTES = {"main_page": "main", "category_page": "listing", "job_page": "ad"}
 
@@ -41,7 +41,7 @@ def parsed_pages(captures: DataFrame, page_types=tuple(ROUTES),
     Filters run before the HTML pass so the scan can push them down, and the
     ``html`` column is dropped right after it, so no shuffle carries pages.
     """
-    pages = spread(captures.where(is_ok() & F.col("page_type").isin(*page_types)))
+    pages = captures.where(is_ok() & F.col("page_type").isin(*page_types))
     return (pages.withColumn("page", html.page_fields("html", profile))
             .drop("html"))
 
@@ -127,6 +127,7 @@ def listing_navigation(parsed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------- embedded data
 
 _STATE_SCHEMA = "struct<props:struct<pageProps:struct<initialApolloState:map<string,string>>>>"
+_STATE_PATH = "$.props.pageProps.initialApolloState"
 _PATH = ["props", "pageProps", "initialApolloState", "ROOT_QUERY"]
 # Documents that hold nothing, however much white space is in them.
 _EMPTY_DOCUMENT = r'''^\s*(\{\s*\}|\[\s*\]|null|-?0(\.0+)?|""|false)\s*$'''
@@ -187,24 +188,29 @@ def embedded_json(parsed: DataFrame) -> DataFrame:
              .when(_is_falsy(F.col("_payload"), v), F.lit("no_entity"))
              .otherwise(chain))
     state = F.from_json(F.col("_payload"), _STATE_SCHEMA)["props"]["pageProps"]["initialApolloState"]
-    pages = plan_barrier(pages.withColumn("_early", early).drop("_v"))
+    pages = plan_barrier(pages.withColumn("_early", early))
     pages = plan_barrier(pages.withColumn("_state", F.when(F.col("_early").isNull(), state)))
     pages = plan_barrier(pages.withColumn(
         "entity_key", F.when(F.col("_early").isNull(),
                              _first_ref(F.element_at(F.col("_state"), F.lit("ROOT_QUERY"))))))
     found = F.coalesce(F.map_contains_key(F.col("_state"), F.col("entity_key")), F.lit(False))
     pages = plan_barrier(pages.withColumn("found", found).withColumn(
-        "entity", F.when(F.col("found"), F.element_at(F.col("_state"), F.col("entity_key")))))
-    entity_v = F.try_parse_json(F.col("entity"))
+        "entity", F.when(F.col("found"), F.element_at(F.col("_state"), F.col("entity_key")))).withColumn(
+        "_entity_v", F.when(F.col("found"), F.element_at(F.try_variant_get(
+            F.col("_v"), _STATE_PATH, "map<string,variant>"), F.col("entity_key")))).drop("_v"))
+    entity_v = F.col("_entity_v")  # keeps its type, so text that looks like an object stays text
+    is_text = F.schema_of_variant(entity_v) == "STRING"
     entity_status = (F.when(F.col("entity_key").isNull(), F.lit("no_entity"))
                      .when(~F.col("found"), F.lit("missing_key"))
+                     .when(is_text & (F.col("entity") != ""), F.lit("bad_shape"))
+                     .when(is_text, F.lit("no_entity"))
                      .when(F.col("entity").isNull() | _is_falsy(F.col("entity"), entity_v),
                            F.lit("no_entity"))
                      .when(~_is_object(entity_v), F.lit("bad_shape"))
                      .otherwise(F.lit("ok")))
     out = (pages.withColumn("parse_status", F.coalesce(F.col("_early"), entity_status))
            .withColumn("path_ok", F.col("_early").isNull())
-           .drop("_payload", "_state", "_early"))
+           .drop("_payload", "_state", "_early", "_entity_v"))
     return plan_barrier(out)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from listingflow.functions import text
 from listingflow.operators.clean import distinct_records, is_valid
-from listingflow.operators.joins import broadcast_if_small
 from listingflow.operators.ranking import with_global_rank
 
 
@@ -74,7 +73,7 @@ def run_summary(records: DataFrame, stored: DataFrame) -> DataFrame:
              .groupBy("first_batch").agg(F.count(F.lit(1)).alias("added"))
              .withColumnRenamed("first_batch", "batch_id"))
     base = stored.count()
-    out = (per_batch.join(broadcast_if_small(added), "batch_id", "left")
+    out = (per_batch.join(added, "batch_id", "left")
            .withColumn("added", F.coalesce("added", F.lit(0)).cast("long")))
     # One row per batch: the running sum runs over a table of batches, which
     # is small however many records each batch holds.

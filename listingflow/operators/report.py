@@ -3,9 +3,8 @@
 Company counts are an aggregate with map-side combining, so a company that
 holds a large share of the jobs costs one partial row per task. The counts are
 joined back with an equality join, so a NULL company gets a NULL count, as an
-SQL ``=`` join gives. The counts side is broadcast only after its row count is
-checked; beyond the bound the join is a shuffle join, where adaptive execution
-splits a skewed company partition.
+SQL ``=`` join gives. Adaptive execution broadcasts the counts if their measured
+bytes allow it, and otherwise splits a skewed company partition.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingflow import schemas
-from listingflow.operators.joins import broadcast_if_small
 from listingflow.operators.store import CSV_OPTIONS
 
 REPORT_COLUMNS = [c for c in schemas.JOB_COLUMNS] + ["company_jobs_in_db"]
@@ -30,7 +28,6 @@ def jobs_with_company_count(stored: DataFrame) -> DataFrame:
     """Each stored job with ``company_jobs_in_db``; NULL company gives NULL."""
     counts = (stored.where(F.col("company").isNotNull())
               .groupBy("company").agg(F.count(F.lit(1)).alias("company_jobs_in_db")))
-    counts = broadcast_if_small(counts)
     return (stored.join(counts, "company", "left")
             .select(*REPORT_COLUMNS))
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from listingflow import schemas
 from listingflow.functions import text
 from listingflow.operators import clean, load
-from listingflow.sources.tables import read_or_empty, spread
+from listingflow.sources.tables import read_or_empty
 
 STORE_COLUMNS = schemas.JOB_COLUMNS + ["batch_id"]
 
@@ -155,7 +155,7 @@ def load_job_records(records: DataFrame, stored: DataFrame, out_dir: str,
      .write.mode("overwrite").parquet(quarantine_path))
     # Repeated deliveries are identical, so the per-URL min_by picks the same
     # winner from any copy; no wide de-duplication of whole records is needed.
-    cleaned = clean.clean_jobs(spread(records.where(clean.is_valid())), as_of)
+    cleaned = clean.clean_jobs(records.where(clean.is_valid()), as_of)
     name = load_name(records, "record_id")
     added = append_jobs(cleaned, stored, store_path, "record_id", name)
     export_increment(added, f"{export_path}/load={name}")

@@ -106,20 +106,28 @@ def update_visit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the new captures: every received page opened, settled ones closed."""
     captures = tables.captures(spark, data_dir)
     events = tables.visit_log(spark, data_dir)
-    return ledger.fold_visit_ledger(new_visit_events(captures, events))
+    new = new_visit_events(captures, _saved_pages(spark, captures), events)
+    return ledger.fold_visit_ledger(events.unionByName(new))
 
 
-def new_visit_events(captures: DataFrame, events: DataFrame) -> DataFrame:
-    """The visit log extended with the events of the new captures.
+def _saved_pages(spark: SparkSession, captures: DataFrame) -> DataFrame:
+    """The page fields of successful captures, written once so that each page is parsed once."""
+    path = work_dir(spark, "page_fields")
+    extract.parsed_pages(captures).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def new_visit_events(captures: DataFrame, parsed: DataFrame, events: DataFrame) -> DataFrame:
+    """The events that new captures add to the visit log ``events``.
 
     Every received page (any HTTP status; transport failures never enter
     the ledger) is opened. A page is closed when it yielded a record and no
-    links, or when all its links are settled; an empty page stays open.
+    links, or when all its links are settled, at the time the last of them
+    was; an empty page stays open.
     Event numbers continue after the log's largest ``seq`` in capture order.
     """
     received = captures.where(F.col("http_status").isNotNull())
     base = events.agg(F.max("seq").alias("m")).first()["m"] or 0
-    parsed = extract.parsed_pages(captures)
     outcomes = crawl.page_outcomes(parsed, MAX_PAGE)
     links = discover(parsed).withColumnRenamed("parent_url", "page_url")
     children = crawl.outstanding_children(links, captures, events)
@@ -127,27 +135,40 @@ def new_visit_events(captures: DataFrame, events: DataFrame) -> DataFrame:
     opened = ledger.ledger_open(received, base)
     pages = (received.select("capture_id", "batch_id", "url", "fetched_at", "fingerprint")
              .join(outcomes.select("capture_id", "outcome"), "capture_id", "left")
-             .join(children.select(F.col("parent_fingerprint").alias("fingerprint"), "closed"),
+             .join(children.select(F.col("parent_fingerprint").alias("fingerprint"), "closed", "last_answer"),
                    "fingerprint", "left"))
     closes = pages.where((F.col("outcome") == "processed")
                          | ((F.col("outcome") == "waiting") & F.coalesce("closed", F.lit(False))))
-    closed = ledger.ledger_close(closes, base)
-    return events.unionByName(opened).unionByName(closed)
+    closes = closes.withColumn("fetched_at", F.when(F.col("outcome") == "waiting", F.greatest(
+        "fetched_at", "last_answer")).otherwise(F.col("fetched_at")))
+    return opened.unionByName(ledger.ledger_close(closes, base))
 
 
 def plan_next_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next run's frontier, ranked, after the seen test and robots rules."""
-    return next_frontier(spark, _parsed(spark, data_dir, "main_page", "category_page"),
-                         tables.visit_log(spark, data_dir), tables.robots_rules(spark, data_dir))
+    """The next run's frontier, ranked, after the seen test and robots rules.
+
+    Pages that the captures answered count as seen, like those of earlier runs.
+    """
+    captures, events = tables.captures(spark, data_dir), tables.visit_log(spark, data_dir)
+    parsed = _saved_pages(spark, captures)
+    events = events.unionByName(new_visit_events(captures, parsed, events))
+    return next_frontier(spark, parsed, events, tables.robots_rules(spark, data_dir))
 
 
 def next_frontier(spark: SparkSession, parsed: DataFrame, events: DataFrame,
-                  rules: DataFrame) -> DataFrame:
+                  rules: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
     """Unseen or bypassing links, plus the seed and unfinished pages, allowed and ranked.
 
-    Seeds and retries have priority 0 and bypass the seen test.
+    Seeds and retries have priority 0 and bypass the seen test, and so does the
+    next page of a listing with recent ads. Links below the depth limit are left out.
     """
-    links = crawl.unseen_links(discover(parsed), events)
+    recent = (crawl.flag_refresh(parsed, AS_OF, REFRESH_DAYS).where("bypass_seen")
+              .select("capture_id", F.lit(True).alias("_recent")))
+    is_next = F.col("priority") == extract.PRIORITY["next"]
+    links = (discover(parsed, max_page).where(F.col("depth") <= MAX_DEPTH)
+             .join(recent, "capture_id", "left")
+             .withColumn("bypass_seen", F.col("bypass_seen") | (is_next & F.col("_recent").isNotNull())))
+    links = crawl.unseen_links(links, events)
     links = links.select("capture_id", F.col("link_number").alias("position"), "url",
                          "fingerprint", "page_type", "depth", "priority", "bypass_seen")
     unfinished = ledger.unfinished_pages(ledger.fold_visit_ledger(events))
@@ -193,19 +214,15 @@ def crawl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ads_added, _ = extract_and_load_ads(spark, captures, stored, f"{out}/ads")
     grown = stored.select(*store.STORE_COLUMNS).unionByName(ads_added.select(*store.STORE_COLUMNS))
-    grown.write.mode("overwrite").partitionBy("batch_id").parquet(f"{out}/store")
-    grown = spark.read.schema(stored.schema).parquet(f"{out}/store")
     records_added, _ = store.load_job_records(tables.job_records(spark, data_dir), grown,
                                               f"{out}/records", AS_OF)
 
-    parsed = extract.parsed_pages(captures, ("main_page", "category_page")).persist()
+    parsed = _saved_pages(spark, captures)
     discover(parsed).write.mode("overwrite").partitionBy("batch_id").parquet(f"{out}/links")
-    new_events = new_visit_events(captures, events)
-    new_events.write.mode("overwrite").parquet(f"{out}/visit_log")
-    new_events = spark.read.schema(events.schema).parquet(f"{out}/visit_log")
-    ledger.fold_visit_ledger(new_events).write.mode("overwrite").parquet(f"{out}/ledger")
-    next_frontier(spark, parsed, new_events, rules).write.mode("overwrite").parquet(f"{out}/frontier")
-    parsed.unpersist()
+    new_visit_events(captures, parsed, events).write.mode("overwrite").parquet(f"{out}/visit_log")
+    events = events.unionByName(spark.read.schema(events.schema).parquet(f"{out}/visit_log"))
+    ledger.fold_visit_ledger(events).write.mode("overwrite").parquet(f"{out}/ledger")
+    next_frontier(spark, parsed, events, rules).write.mode("overwrite").parquet(f"{out}/frontier")
 
     final_store = grown.select(*store.STORE_COLUMNS).unionByName(records_added.select(*store.STORE_COLUMNS))
     report.export_report(report.job_report(final_store), f"{out}/report")

@@ -6,8 +6,8 @@
   ``n / accuracy``.
 * Heavy employers are found with a cheap upper bound (rows including repeated
   deliveries) and then measured with a distinct-record sketch.
-* The seen test against a very large ledger uses a Bloom filter, which never
-  misses a seen link and wrongly drops a small, bounded share of unseen ones.
+* The seen test against a very large ledger uses a membership filter, which never
+  misses a seen link and wrongly drops a small share of unseen ones.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from listingflow.functions import urls
 from listingflow.functions.text import strip_ws
 from listingflow.operators import clean, crawl, extract, sketches
-from listingflow.operators.joins import broadcast_if_small
 from listingflow.operators.stages import plan_barrier
 from listingflow.sources import tables
 
@@ -27,7 +26,6 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 TOP_SHARE_MUST = 0.02
 TOP_SHARE_MAY = 0.01
-BLOOM_FPP = 0.005
 
 
 def _distinct_estimate(col: str):
@@ -81,25 +79,20 @@ def approx_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = named.groupBy("company").agg(F.count(F.lit(1)).alias("rows"))
     candidates = bounds.where(F.col("rows") >= F.lit(TOP_SHARE_MAY * total * 0.98)).select("company")
     cut = (TOP_SHARE_MUST + TOP_SHARE_MAY) / 2 * total
-    measured = (named.join(broadcast_if_small(candidates), "company", "left_semi")
+    measured = (named.join(candidates, "company", "left_semi")
                 .groupBy("company").agg(_distinct_estimate("record_id").alias("records_estimate")))
     return measured.where(F.col("records_estimate") >= F.lit(cut))
 
 
 def approx_unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ad links that a Bloom filter of the ledger reports as unseen.
+    """Ad links that a compact filter of the ledger reports as unseen.
 
-    The filter is sized from a sketch of the ledger's key count. A ledger too
-    large for a filter within the broadcast bound is checked with an exact
-    anti join instead, which wrongly drops nothing.
+    A seen link is never returned; about one unseen link in 800 is wrongly
+    dropped. The filter is sized from a sketch of the ledger's key count.
     """
     seen = crawl.seen_fingerprints(tables.visit_log(spark, data_dir))
     expected = int(seen.agg(_distinct_estimate("fingerprint").alias("n")).first()["n"] or 0)
-    bits, hashes = sketches.bloom_size(int(expected * 1.05) + 1, BLOOM_FPP)
-    links = _ad_links(spark, data_dir)
-    if bits > sketches.MAX_FILTER_BITS:
-        kept = links.join(seen, "fingerprint", "left_anti")
-    else:
-        table = spark.sparkContext.broadcast(sketches.build_bloom(seen, "fingerprint", bits, hashes))
-        kept = links.where(~sketches.might_contain(F.col("fingerprint"), table, bits, hashes))
+    cells = sketches.cells_for(expected)
+    members = sketches.membership_filter(seen, "fingerprint", cells)
+    kept = sketches.surely_absent(_ad_links(spark, data_dir), "fingerprint", members, cells)
     return kept.select("capture_id", F.col("position").alias("link_number"), "url", "fingerprint")

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from listingflow.functions import contacts, html, urls
 from listingflow.functions.text import WHITESPACE_SQL, strip_ws
 from listingflow.operators import clean, extract, load
+from listingflow.operators.ranking import with_global_rank
 from listingflow.operators.stages import plan_barrier
 from listingflow.plans.pages import canonical_sql
 from listingflow.sources import tables
 
 BLOCKED_THRESHOLD = 0.05
-# Employers shown in the weekly posting trend.
-TOP_EMPLOYERS = 20
 
 
 def _ad_links(parsed: DataFrame) -> DataFrame:
@@ -310,11 +309,10 @@ def company_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("rank", rank)
 
 
-def company_posting_trend(spark: SparkSession, data_dir: str, top: int = TOP_EMPLOYERS) -> DataFrame:
-    """Stored jobs per week for the largest employers, with the change from the week before.
+def company_posting_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored jobs per week and employer, with the change from the week before.
 
-    Employers are ranked by stored jobs, ties by name, and the ``top`` largest
-    are kept. Weeks start on Monday and run without gaps from an employer's
+    Employers are ranked by stored jobs, ties by name. Weeks start on Monday and run without gaps from an employer's
     first to its last dated job, so a week without postings shows zero jobs;
     ``change`` is the week's jobs minus those of the week before (zero before
     the first). Jobs without a company are not ranked; undated jobs count
@@ -322,18 +320,14 @@ def company_posting_trend(spark: SparkSession, data_dir: str, top: int = TOP_EMP
 
     Both counts are grouped aggregates that combine map-side, so an employer
     holding a third of the store costs one partial row per task. The ranking
-    is a top-k (partial top lists merged into ``top`` rows), the only side
-    broadcast, and the window runs over one row per employer and week.
+    sorts one row per employer by range, and the window runs over one row per
+    employer and week.
     """
     stored = tables.stored_jobs(spark, data_dir).where(F.col("company").isNotNull())
     totals = stored.groupBy("company").agg(F.count(F.lit(1)).alias("total_jobs"))
     by_size = [F.col("total_jobs").desc(), F.col("company").asc()]
-    # At most ``top`` rows reach this window, so one partition is enough.
-    leaders = (totals.orderBy(*by_size).limit(top)
-               .withColumn("rank", F.row_number().over(Window.orderBy(*by_size))))
-    leaders = F.broadcast(leaders)
+    ranked = with_global_rank(totals, by_size)
     weekly = (stored.where(F.col("published_date").isNotNull())
-              .join(leaders.select("company"), "company", "left_semi")
               .groupBy("company", F.to_date(F.date_trunc("week", "published_date")).alias("week_start"))
               .agg(F.count(F.lit(1)).alias("jobs")))
     weeks = (weekly.groupBy("company")
@@ -345,7 +339,7 @@ def company_posting_trend(spark: SparkSession, data_dir: str, top: int = TOP_EMP
     previous = F.coalesce(F.lag("jobs").over(Window.partitionBy("company").orderBy("week_start")),
                           F.lit(0)).cast("long")
     return (series.withColumn("previous_jobs", previous)
-            .join(leaders, "company")
+            .join(ranked, "company")
             .select("rank", "company", "total_jobs", "week_start",
                     F.expr("extract(YEAROFWEEK FROM week_start)").cast("int").alias("iso_year"),
                     F.weekofyear("week_start").alias("iso_week"),

@@ -182,17 +182,15 @@ SELECT url, {canonical_sql('url')} AS canonical, sha1({canonical_sql('url')}) AS
 
 def _param_sql(name: str) -> str:
     query = "regexp_extract(url, '^[^?#]*\\?([^#]*)', 1)"
-    values = (f"list_transform(list_filter(string_split({query}, '&'), "
-              f"lambda p: strpos(p, '=') > 0 AND url_decode(replace(split_part(p, '=', 1), '+', ' ')) = '{name}'), "
-              f"lambda p: url_decode(replace(substr(p, strpos(p, '=') + 1), '+', ' ')))")
-    return f"list_filter({values}, lambda v: trim(v, {WHITESPACE_SQL}) <> '')[1]"
+    named = f"list_filter(string_split({query}, '&'), lambda p: p LIKE '{name}=_%')"
+    return f"url_decode(replace(substr({named}[1], {len(name) + 2}), '+', ' '))"
 
 
 LISTING_PARAMS_SQL = f"""
 SELECT capture_id,
        coalesce({_param_sql('filters')}, '-') AS category,
        CASE WHEN {_param_sql('page')} IS NULL THEN 1
-            WHEN regexp_matches(trim({_param_sql('page')}, {WHITESPACE_SQL}), '^[+-]?[0-9]{{1,10}}$')
+            WHEN regexp_matches(trim({_param_sql('page')}, {WHITESPACE_SQL}), '^[+-]?[0-9]+$')
               THEN TRY_CAST(trim({_param_sql('page')}, {WHITESPACE_SQL}) AS INTEGER)
             END AS page_number
 FROM captures WHERE page_type = 'category_page'

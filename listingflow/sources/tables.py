@@ -77,20 +77,3 @@ def split_captures(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     ok = is_ok()
     return df.where(ok), df.where(~ok)
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer splits than cores.
-
-    A table stored as one small file comes back as one or two splits, which
-    would leave heavy row-wise work (the HTML pass, text cleaning) on one or
-    two cores. Large inputs already have many splits and pass through
-    untouched, and so do streams. With ``keys`` the rows are hash-partitioned on them, so a
-    later de-duplication or aggregation on the same keys needs no shuffle.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from listingflow import schemas
 from listingflow.operators import clean, crawl, extract, ledger, load, store
-from listingflow.operators.joins import fits_broadcast
 from listingflow.sources.tables import is_ok
 
 
@@ -70,8 +69,8 @@ def run_ingest_stream(spark: SparkSession, source: str, stored: DataFrame, out_d
     continue after the largest id so far.
 
     A micro-batch is small next to the store, so the store is not shuffled
-    against it: the batch's distinct URLs are broadcast once their count is
-    checked, and the store's URL column is probed with them map-side. Only
+    against it: adaptive execution broadcasts the batch's distinct URLs by their
+    measured bytes, and the store's URL column is probed with them. Only
     the URLs that clash reach the anti join. The store's largest id is read
     once when the stream starts; later ids come from the stream's own output.
     """
@@ -86,8 +85,7 @@ def run_ingest_stream(spark: SparkSession, source: str, stored: DataFrame, out_d
         start = stored_max if prior is None else max(stored_max, load.max_stored_id(prior))
         cleaned = clean.clean_jobs(batch.where(clean.is_valid()), as_of).persist()
         batch_urls = cleaned.select("url").distinct().persist()
-        probe = F.broadcast(batch_urls) if fits_broadcast(batch_urls) else batch_urls
-        clashes = known.join(probe, "url", "left_semi")
+        clashes = known.join(batch_urls, "url", "left_semi")
         new = store.pick_new_jobs(cleaned, clashes, "record_id", start_after=start).persist()
         new.write.mode("overwrite").partitionBy("batch_id").parquet(f"{jobs_path}/epoch={epoch}")
         store.export_increment(new, f"{export_path}/epoch={epoch}")

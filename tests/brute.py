@@ -181,18 +181,11 @@ def fingerprint(url):
 
 
 def query_first(url, name):
-    m = re.match(r"^[^?#]*\?([^#]*)", url, re.S)
-    if not m:
-        return None
-    for piece in m.group(1).split("&"):
-        if "=" not in piece:
-            continue
-        k, v = piece.split("=", 1)
-        if unquote(k.replace("+", " ")) != name:
-            continue
-        v = unquote(v.replace("+", " "))
-        if v.strip(WS):
-            return v
+    head = url.split("#", 1)[0]
+    for piece in head.split("?", 1)[1].split("&") if "?" in head else []:
+        key, _, value = piece.partition("=")
+        if key == name and value:
+            return unquote(value.replace("+", " "))
     return None
 
 
@@ -205,7 +198,7 @@ def listing_page(url):
     if v is None:
         return 1
     v = v.strip(WS)
-    return int(v) if re.fullmatch(r"[+-]?[0-9]{1,10}", v) and -2**31 <= int(v) < 2**31 else None
+    return int(v) if re.fullmatch(r"[+-]?[0-9]+", v) and -2**31 <= int(v) < 2**31 else None
 
 
 def with_sort(url):

@@ -175,16 +175,6 @@ def test_bloom_seen_test_never_keeps_a_seen_link(spark, mid_dir):
     assert len(exact - approx) <= 0.01 * len(exact)
 
 
-def test_bloom_falls_back_to_exact_beyond_its_bound(spark, small_dir, monkeypatch):
-    from listingflow.operators import sketches
-    from listingflow.plans import crawl
-    monkeypatch.setattr(sketches, "MAX_FILTER_BITS", 64)
-    got = set(map(tuple, estimates.approx_unseen_links(spark, small_dir).collect()))
-    exact = {(r["capture_id"], r["position"], r["url"], r["fingerprint"])
-             for r in crawl.unseen_links(spark, small_dir).where("kind = 'ad'").collect()}
-    assert got == exact
-
-
 def test_first_run_store_is_empty_and_appends_replay_to_nothing(spark, odd_dir):
     from listingflow.operators import clean
     work = tempfile.mkdtemp(prefix="append-test-")

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from listingflow.operators import classify
@@ -169,7 +170,7 @@ def py_posting_trend(jobs: pd.DataFrame, top: int) -> list[tuple]:
 def test_company_posting_trend(spark, request, folder, top):
     data_dir = request.getfixturevalue(folder)
     jobs = pd.read_parquet(f"{data_dir}/stored_jobs.parquet")
-    got = [tuple(r) for r in insights.company_posting_trend(spark, data_dir, top=top).collect()]
+    got = [tuple(r) for r in insights.company_posting_trend(spark, data_dir).where(F.col("rank") <= top).collect()]
     assert got == py_posting_trend(jobs, top)
 
 
@@ -186,7 +187,7 @@ def test_company_posting_trend_fills_quiet_weeks_and_breaks_ties_by_name(spark,
         "id": i, "batch_id": 1, "url": f"https://example.test/{i}", "company": c, "published_date": d}
         for i, c, d in rows]
     spark.createDataFrame(full, schemas.STORED_JOBS).write.parquet(str(tmp_path / "stored_jobs.parquet"))
-    got = [tuple(r) for r in insights.company_posting_trend(spark, str(tmp_path), top=2).collect()]
+    got = [tuple(r) for r in insights.company_posting_trend(spark, str(tmp_path)).where("rank <= 2").collect()]
     monday = dt.date(2026, 1, 5)
     week = dt.timedelta(days=7)
     assert got == [

@@ -49,18 +49,3 @@ def test_cleaning_needs_one_shuffle(spark, small_dir):
     text = plan_text(cleaning.clean_jobs(spark, small_dir))
     assert text.count("Exchange") <= 1
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
-
-
-def test_broadcast_only_within_the_checked_bound(spark):
-    from listingflow.operators.joins import broadcast_if_small
-    left = spark.range(0, 50).withColumnRenamed("id", "k")
-    right = spark.range(0, 20).selectExpr("id AS k", "id * 10 AS v")
-    small = broadcast_if_small(right, max_rows=20)
-    joined = left.join(small, "k")
-    assert "BroadcastHashJoin" in plan_text(joined)
-    assert small.storageLevel.useMemory or small.storageLevel.useDisk
-
-    large = broadcast_if_small(right, max_rows=19)
-    assert not (large.storageLevel.useMemory or large.storageLevel.useDisk)
-    assert sorted(r.v for r in left.join(large, "k").collect()) == [i * 10 for i in range(20)]
-    assert "ResolvedHint" not in large._jdf.queryExecution().analyzed().toString()
