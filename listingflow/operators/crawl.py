@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingflow.functions import dates, urls
+from listingflow.functions.text import strip_ws
 from listingflow.operators import extract
 from listingflow.session import checkpoint_root
 
@@ -45,16 +46,23 @@ def cap_pages(parsed: DataFrame, max_page: int) -> DataFrame:
     return pages.select("capture_id", "page_number", "next_url", kept.alias("kept"))
 
 
+def last_date(as_of: dt.datetime) -> F.Column:
+    """The last ad date that a listing page shows."""
+    return dates.parse_listing_date(strip_ws(F.col("page.date_text")), as_of)
+
+
+def is_recent(day: str, as_of: dt.datetime, refresh_days: int) -> F.Column:
+    """Whether a date column lies within the refresh horizon."""
+    cutoff = dates.timestamp_literal(as_of - dt.timedelta(days=refresh_days))
+    return F.coalesce(F.col(day).cast("timestamp_ntz") >= cutoff, F.lit(False))
+
+
 def flag_refresh(parsed: DataFrame, as_of: dt.datetime, refresh_days: int) -> DataFrame:
     """Whether a listing's next page bypasses the seen test, from its last shown date."""
-    from listingflow.functions.text import strip_ws
-    text = strip_ws(F.col("page.date_text"))
-    last_date = dates.parse_listing_date(text, as_of)
-    cutoff = dates.timestamp_literal(as_of - dt.timedelta(days=refresh_days))
     return (parsed.where(F.col("page_type") == "category_page")
-            .select("capture_id", text.alias("last_date_text"), last_date.alias("last_date"))
-            .withColumn("bypass_seen", F.coalesce(
-                F.col("last_date").cast("timestamp_ntz") >= cutoff, F.lit(False))))
+            .select("capture_id", strip_ws(F.col("page.date_text")).alias("last_date_text"),
+                    last_date(as_of).alias("last_date"))
+            .withColumn("bypass_seen", is_recent("last_date", as_of, refresh_days)))
 
 
 def drop_back_links(links: DataFrame) -> DataFrame:

@@ -74,10 +74,21 @@ JOB_COLUMNS = [
     "additional_contacts",
 ]
 
+FRONTIERS = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("batch_id", T.IntegerType()),
+    T.StructField("fingerprint", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("page_type", T.StringType()),
+    T.StructField("priority", T.IntegerType()),
+    T.StructField("bypass_seen", T.BooleanType()),
+])
+
 TABLES = {
     "captures": CAPTURES,
     "job_records": JOB_RECORDS,
     "stored_jobs": STORED_JOBS,
     "visit_log": VISIT_LOG,
     "robots_rules": ROBOTS_RULES,
+    "frontiers": FRONTIERS,
 }

@@ -54,6 +54,10 @@ def visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "visit_log")
 
 
+def frontiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "frontiers")
+
+
 def robots_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "robots_rules")
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["captures", "job_records", "stored_jobs", "visit_log", "robots_rules"]
+TABLES = ["captures", "job_records", "stored_jobs", "visit_log", "robots_rules", "frontiers"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from listingflow import schemas
 from listingflow.functions import urls
-from listingflow.operators import sketches
-from listingflow.plans import crawl, pages
+from listingflow.plans import crawl, follow_up, pages
 
 HOST = "https://jobb.annonsplats.test"
 LISTING = f"{HOST}/lediga-jobb?filters=it&sort=PUBLISHED"
@@ -91,10 +90,22 @@ def test_listing_parameters(spark, query, category, page):
     assert tuple(spark.range(1).select(urls.listing_category(url), urls.listing_page(url)).first()) == (category, page)
 
 
-def test_membership_filter_keeps_no_member_and_nearly_all_others(spark):
-    members = spark.range(20000).select(F.sha1(F.col("id").cast("string")).alias("k"))
-    others = spark.range(20000, 60000).select(F.sha1(F.col("id").cast("string")).alias("k"))
-    cells = sketches.cells_for(20000)
-    table = sketches.membership_filter(members, "k", cells)
-    assert sketches.surely_absent(members, "k", table, cells).count() == 0
-    assert sketches.surely_absent(others, "k", table, cells).count() > 40000 * 0.995
+def test_next_listing_pages_without_a_cap(spark, small_crawl):
+    got = [(r.url, r.depth, r.reason) for r in follow_up.plan_listing_refresh(spark, small_crawl).collect()]
+    assert got == [(f"{HOST}/lediga-jobb?filters=it&page=2", 2, "refresh")]
+
+
+def test_store_and_ledger_disagreements(spark, tmp_path):
+    stored = spark.createDataFrame([(f"{HOST}/a#top",), (f"{HOST}/a",), (f"{HOST}/b",), (f"{HOST}/c",)], "url string")
+    stored = stored.select(*[(F.col("url") if f.name == "url" else F.lit(None).cast(f.dataType)).alias(f.name)
+                             for f in schemas.STORED_JOBS.fields])
+    stored.write.parquet(f"{tmp_path}/stored_jobs.parquet")
+    visits = spark.createDataFrame(
+        [(1, "a", "in_progress"), (2, "b", "in_progress"), (3, "b", "processed"), (4, "d", "in_progress"),
+         (5, "d", "processed"), (6, "c", "processed")], "seq long, page string, status string")
+    visits = visits.select("seq", "status", F.concat(F.lit(f"{HOST}/"), "page").alias("url"), F.lit("job_page").alias("page_type"))
+    visits = urls.with_fingerprint(visits, "url", "fingerprint")
+    visits.select(*[(F.col(f.name) if f.name in visits.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                    for f in schemas.VISIT_LOG.fields]).write.parquet(f"{tmp_path}/visit_log.parquet")
+    got = {(r.url, r.issue, r.jobs) for r in follow_up.audit_store_ledger(spark, str(tmp_path)).collect()}
+    assert got == {(f"{HOST}/a", "open", 2), (f"{HOST}/c", "unvisited", 1), (f"{HOST}/d", "lost", 0)}
