@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from listingflow.functions import dates, urls
 from listingflow.functions.text import strip_ws
 from listingflow.operators import extract
+from listingflow.operators.joins import broadcast_if_small
 from listingflow.session import checkpoint_root
 
 FAILURE_LABELS = ("not_found", "blocked", "http_error", "timeout", "unknown")
@@ -79,7 +80,8 @@ def seen_fingerprints(events: DataFrame) -> DataFrame:
 
 def unseen_links(links: DataFrame, events: DataFrame) -> DataFrame:
     """Links not known to the ledger, plus every link flagged to bypass the test."""
-    seen = seen_fingerprints(events).withColumn("_seen", F.lit(True))
+    seen = broadcast_if_small(seen_fingerprints(events).withColumn("_seen", F.lit(True)),
+                              max_rows=2_000_000)
     return (links.join(seen, "fingerprint", "left")
             .where(F.col("bypass_seen") | F.col("_seen").isNull())
             .drop("_seen"))
@@ -94,6 +96,7 @@ def allowed_links(links: DataFrame, rules: DataFrame) -> DataFrame:
     """
     per_host = (rules.groupBy(F.lower("host").alias("_host"))
                 .agg(F.collect_list(F.struct("prefix", "allow")).alias("_rules")))
+    per_host = broadcast_if_small(per_host, max_rows=100_000)
     target = urls.path_and_query("url")
     with_rules = (links.withColumn("_host", urls.host_of("url"))
                   .withColumn("_target", target)
