@@ -9,6 +9,8 @@ by domain from the whole corpus, a handful of numbers a step.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,8 @@ from listingflow.llm.quality import BoostedTrees, statistics_of
 from listingflow.llm.shingles import word_hashes
 from listingflow.llm.tables import read_corpus, saved
 
+log = logging.getLogger(__name__)
+
 DOMAINS = ("clean", "poor", "toxic")
 # Shares of tokens to aim for. Clean text keeps its tokens; the others shrink around it.
 TARGET_SHARES = {"clean": 0.97, "poor": 0.03, "toxic": 0.0}
@@ -25,8 +29,8 @@ ANCHOR = "clean"
 # At most so many labelled rows are gathered to train on.
 TRAINING_ROWS = 20_000
 WORD_BUCKETS = 1 << 18
-# Stop once every domain is so close to its target, as a share of all tokens.
-STEPS, TOLERANCE = 16, 0.005
+# Stop once every domain is so close to its target, as a share of its own tokens.
+STEPS, TOLERANCE = 64, 0.005
 # Rates so close to a whole number count as that number.
 ROUNDING = 0.05
 
@@ -99,23 +103,34 @@ def _fit_steps(members: DataFrame, shares: dict[str, float]) -> list[list[float]
     """Projected gradient steps towards the target tokens of each domain.
 
     Errors are measured against each domain's own tokens, which bounds the
-    curvature by one and makes a full step safe.
+    curvature by one and makes a full step safe. The fit goes on until all are
+    small, however rare a domain is. As every text has some chance of every
+    domain, a domain with target zero never empties; it is done when next to
+    nothing is left of the documents that most likely belong to it.
     """
     steps: list[list[float]] = []
-    own = target = None
-    for _ in range(STEPS):
-        used = members.select(*DOMAINS, (F.col("tokens") * _rate(steps)).alias("used"))
-        row = used.agg(*[F.sum(F.col(name) * F.col("used")).alias(name) for name in DOMAINS]).first()
-        now = np.array([row[name] or 0.0 for name in DOMAINS])
+    aims = np.array([shares[name] for name in DOMAINS])
+    likely = F.greatest(*DOMAINS)
+    totals = [F.sum(F.col(name) * F.col("used")) for name in DOMAINS]
+    totals += [F.sum(F.when(F.col(name) == likely, F.col("used"))) for name in DOMAINS]
+    own = None
+    while True:
+        row = members.select(*DOMAINS, (F.col("tokens") * _rate(steps)).alias("used")).agg(*totals).first()
+        now, mainly = np.array([value or 0.0 for value in row]).reshape(2, -1)
         if own is None:
-            own = np.maximum(now, 1e-9 * max(1.0, now.sum()))
-            total = own[DOMAINS.index(ANCHOR)] / shares[ANCHOR]
-            target = total * np.array([shares[name] for name in DOMAINS])
+            if not now.any():
+                return steps
+            own, own_mainly = np.maximum(now, 1e-9 * now.sum()), np.maximum(mainly, 1e-9 * now.sum())
+            target = own[DOMAINS.index(ANCHOR)] / shares[ANCHOR] * aims
         error = (now - target) / own
-        if np.abs(now - target).max() <= TOLERANCE * target.sum():
-            break
+        missed = np.where(aims > 0, np.abs(error), mainly / own_mainly)
+        if missed.max() <= TOLERANCE:
+            return steps
+        if len(steps) == STEPS:
+            log.warning("domain rates have not converged after %d steps; errors as shares of own tokens: %s", STEPS,
+                        ", ".join(f"{name} {value:.3g}" for name, value in zip(DOMAINS, missed, strict=True)))
+            return steps
         steps.append(error.tolist())
-    return steps
 
 
 def mix_domains(documents: DataFrame, classifier: DomainClassifier,
@@ -128,7 +143,8 @@ def mix_domains(documents: DataFrame, classifier: DomainClassifier,
 
     NULL and empty texts have no tokens and so don't move the totals; they get
     a rate like any other. Targets that can't be met are approached as far as
-    rates of zero allow. An empty table gives an empty result.
+    rates of zero allow, and a warning is logged. An empty table gives an empty
+    result.
     """
     added = ("tokens", *DOMAINS, "rate", "copies")
     kept = [c for c in documents.columns if c not in added]

@@ -222,6 +222,32 @@ def test_mixing_meets_its_targets(spark, mid_dir):
     assert mixed.where("rate < 0 OR copies < 0").count() == 0
 
 
+def mix_known(spark, clean: int, poor: int, toxic: int):
+    """Mix one-word documents whose only word names their domain."""
+    class Known:
+        def posteriors(self, texts):
+            chances = {"clean": (0.998, 0.001, 0.001), "poor": (0.02, 0.97, 0.01), "toxic": (0.01, 0.01, 0.98)}
+            return np.ones(len(texts), int), np.array([chances[text] for text in texts]).reshape(-1, 3)
+
+    texts = ["clean"] * clean + ["poor"] * poor + ["toxic"] * toxic
+    return mix_domains(spark.createDataFrame([(text,) for text in texts], "text string"), Known())
+
+
+def test_mixing_drops_rare_toxic_text(spark, caplog):
+    rows = mix_known(spark, 968, 30, 2).groupBy("text").agg({"rate": "max", "copies": "sum"}).collect()
+    rates = {r["text"]: r["max(rate)"] for r in rows}
+    assert rates["toxic"] < 0.01
+    assert abs(rates["clean"] - 1) < 0.05 and abs(rates["poor"] - 1) < 0.05
+    assert {r["text"]: r["sum(copies)"] for r in rows} == {"clean": 968, "poor": 30, "toxic": 0}
+    assert "not converged" not in caplog.text
+
+
+def test_mixing_reports_targets_out_of_reach(spark, caplog, monkeypatch):
+    monkeypatch.setattr("listingflow.llm.mixing.STEPS", 3)
+    mix_known(spark, 50, 0, 0)
+    assert "not converged after 3 steps" in caplog.text
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     for result in (near_duplicates(none), find_secrets(none), find_repeats(none),
