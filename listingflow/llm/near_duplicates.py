@@ -79,9 +79,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
     """Links that join the texts of one block into its components.
 
-    Each text outside the block's largest component so far is compared with
-    the whole block in one pass: the intersections are sums over a lookup
-    table of its shingles. Texts already in one component need no more links.
+    A text is compared with the whole block in one pass: the intersections are
+    sums over a lookup table of its shingles. This goes on until all texts not
+    yet compared are in one component. They need no more links among
+    themselves, so the components found don't depend on the order of rows.
     """
     block = block.drop_duplicates("set_id", ignore_index=True)
     names, group = np.unique(block["component"].to_numpy(), return_inverse=True)
@@ -92,10 +93,10 @@ def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
         starts = np.cumsum(sizes) - sizes
         known, items = np.unique(np.concatenate(sets), return_inverse=True)
         table = np.zeros(len(known), np.int64)
-        largest = np.bincount(group).argmax()
-        for i in range(len(sets)):
-            if group[i] == largest:
-                continue
+        waiting = np.ones(len(sets), bool)
+        while len(outside := np.flatnonzero(waiting & (group != np.bincount(group[waiting]).argmax()))):
+            i = outside[0]
+            waiting[i] = False
             own = items[starts[i]:starts[i] + sizes[i]]
             table[own] = 1
             shared = np.add.reduceat(table[items], starts)
@@ -105,7 +106,6 @@ def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
                 if other != group[i]:
                     links.append((block["set_id"][i], block["set_id"][np.argmax(linked & (group == other))]))
                     group[group == other] = group[i]
-            largest = np.bincount(group).argmax()
     return pd.DataFrame(links, columns=["a", "b"], dtype=object)
 
 

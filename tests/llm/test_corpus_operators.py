@@ -8,12 +8,13 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from listingflow.llm.components import connected_components
 from listingflow.llm.language import identify_language, learn_profiles
 from listingflow.llm.mixing import mix_domains, train_domains
-from listingflow.llm.near_duplicates import near_duplicates, without_near_duplicates
+from listingflow.llm.near_duplicates import _links_in_block, near_duplicates, without_near_duplicates
 from listingflow.llm.packing import TOKENIZER_FILE, pack_documents, plan_fillings
 from listingflow.llm.quality import score_quality, train_quality
 from listingflow.llm.repeats import find_repeats
@@ -66,6 +67,17 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
         assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_links_join_components_in_any_order_of_rows():
+    """Components a, b and c hang together by one link from a to b and one from c to b."""
+    ab, bc = prose(20, 100), prose(21, 100)
+    rows = [("a", ab), ("c", bc), ("b", ab + " more"), ("b", bc + " more"), ("c", prose(22, 100)),
+            ("a", prose(23, 100)), ("a", prose(24, 100))]
+    block = pd.DataFrame([(bytes([i]), *row) for i, row in enumerate(rows)], columns=["set_id", "component", "text"])
+    for order in [block, *(block.sample(frac=1, random_state=seed) for seed in range(30))]:
+        found = {frozenset(link) for link in _links_in_block(order).itertuples(index=False, name=None)}
+        assert found == {frozenset({b"\0", b"\2"}), frozenset({b"\1", b"\3"})}
+
+
 def test_dedup_keeps_whole_rows_and_texts_without_words(documents):
     kept = without_near_duplicates(documents)
     assert kept.columns == documents.columns
