@@ -1,7 +1,7 @@
 """Credentials in texts, judged by how widely the corpus repeats them.
 
-A key that many owners publish is a documentation example; one that a single
-owner publishes looks live. Candidate strings are hashed, counted over the
+A key that many owners publish, or that one owner copies into many repositories,
+is a documentation example; one that is found in few places looks live. Candidate strings are hashed, counted over the
 distinct repositories and owners that hold them, and the counts go back to
 every place a string was found. All work is built-in column functions.
 """
@@ -28,8 +28,9 @@ LEAST_VALUE = 6
 LOOSE_KIND = "loose"
 LOOSE_PATTERN = r"[A-Za-z0-9_+/-]{24,}"
 LOOSE_PARTS = ("[a-z]", "[A-Z]", "[0-9]")
-# Strings found with more owners than this are examples.
+# Strings found with more owners or in more repositories than this are examples.
 LIVE_OWNERS = 2
+LIVE_REPOSITORIES = 3
 REDACTED = "[secret]"
 
 SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,hash:bigint>"
@@ -112,7 +113,7 @@ def find_secrets(documents: DataFrame, owner: str = "source", repository: tuple[
     owners = (places.select("hash", "_owner", "_repository").distinct()
               .groupBy("hash", "_owner").agg(F.count(F.lit(1)).alias("repositories"))
               .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
-    live = F.col("owners") <= LIVE_OWNERS
+    live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
     judged = (places.join(owners, "hash").where(live | (F.col("span.kind") != LOOSE_KIND))
               .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("span.*", live.alias("live")))).alias("secrets")))
     empty = F.expr("cast(array() as array<struct<start:bigint,rank:int,kind:string,end:bigint,hash:bigint,live:boolean>>)")

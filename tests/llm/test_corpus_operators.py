@@ -111,6 +111,16 @@ def test_secret_spans_and_owners(spark):
     assert clean[2] == "see [secret]" and clean[3] is None and clean[12] == "[secret]"
 
 
+def test_secret_in_many_repositories_of_one_owner_is_an_example(spark):
+    """The credentials are made up for the test."""
+    loose = "Zk3" + "aB9xQ2" * 5
+    rows = [(i, f"password=example99 {loose}", f"l{i}", "one", 1) for i in range(4)]
+    rows += [(10 + i, "password=other7777", f"l{i}", "one", 1) for i in range(3)]
+    found = {r.doc_id: [(s.kind, s.live) for s in r.secrets]
+             for r in find_secrets(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert found == {i: [("assign", i >= 10)] for i, *_ in rows}
+
+
 def test_packing_is_gapless_and_fills_sequences(spark, documents):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
