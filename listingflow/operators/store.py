@@ -1,16 +1,20 @@
-"""The append-only job store and its exports.
+"""The lasting job store, its commit log and its exports.
 
-Stored jobs live in a Parquet folder partitioned by ``batch_id``. A load
-writes only the partitions of the batches it holds, with dynamic partition
-overwrite, so replaying a batch rewrites the same rows and adds nothing.
-Jobs that are already stored are removed with a left-anti join on the URL
-before numbering, so the store stays unique on the URL.
+Each load writes into a folder of its own and then adds one row to the log. The row
+names the load by its content, so the same records loaded again are recognised: nothing
+is written and every job keeps its id. Readers only see loads in the log, so a load that
+broke off half-way leaves nothing behind that counts, and no load can replace another.
+
+A load picks its winners from URLs and arrival numbers alone. Descriptions are read and
+cleaned only for the jobs that are new. One load runs at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +24,7 @@ from pyspark.sql import types as T
 from listingflow import schemas
 from listingflow.functions import text
 from listingflow.operators import clean, load
-from listingflow.sources.tables import read_or_empty
+from listingflow.sources.tables import LOAD_LOG, log_path, read_log, read_store
 
 STORE_COLUMNS = schemas.JOB_COLUMNS + ["batch_id"]
 
@@ -67,45 +71,96 @@ def pick_new_jobs(cleaned: DataFrame, stored: DataFrame, order: str,
     return load.assign_job_ids(fresh, start, order).select(*STORE_COLUMNS, order, *extra)
 
 
-def write_jobs(jobs: DataFrame, path: str) -> None:
-    """Write jobs into the store, one partition per batch, replacing only those batches."""
-    (jobs.select(*STORE_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+# The log's first row stands for the jobs that the store began with.
+BASE = "base"
 
 
-def load_name(records: DataFrame, order: str) -> str:
-    """A name for a load that a replay of the same records gives again."""
-    first, last, n = records.agg(F.min(order), F.max(order), F.count_distinct(order)).first()
-    return f"{first}-{last}-{n}"
+def read_jobs(spark: SparkSession, path: str) -> DataFrame:
+    """The jobs of all committed loads, with the declared schema."""
+    return read_store(spark, path).select(*STORE_COLUMNS)
 
 
-def append_jobs(cleaned: DataFrame, stored: DataFrame, path: str, order: str,
-                load_id: str | None = None) -> DataFrame:
-    """Store the jobs among ``cleaned`` whose URL is new; return the jobs added.
+@dataclass
+class Content:
+    """What some records are: a name that the same records always get and others don't, and counts."""
+
+    identity: str
+    received: int
+    valid: int
+
+
+def content_of(records: DataFrame, order: str) -> Content:
+    """Name and count ``records`` in one pass over three narrow columns."""
+    digest = F.sum(F.xxhash64(order, "url", "title").cast("decimal(20,0)"))
+    received, valid, total = records.agg(
+        F.count(F.lit(1)), F.count_distinct(F.when(clean.is_valid(), F.col(order))), digest).first()
+    return Content(f"{received}x{int(total or 0) % (1 << 64):016x}", received, valid)
+
+
+@dataclass
+class StoreState:
+    """What the log says: the largest id, the number of jobs, and where given records were loaded."""
 
-    The first record per URL wins. URLs in ``stored`` or in other loads of the
-    store at ``path`` are skipped, and ids continue after the largest of both.
-    Each load has a folder of its own, so a batch can come in several parts. A
-    replay replaces its own folder only and finds the same jobs new again.
-    Only the written rows go on downstream, so a job dropped as a duplicate is
-    never exported.
+    last_id: int
+    size: int
+    load: str | None
+
+
+def _look_up(stored: DataFrame, path: str, identity: str) -> StoreState:
+    """Read the log once; the first load notes what the store began with."""
+    spark = stored.sparkSession
+    name = F.max(F.when(F.col("identity") == identity, F.col("load")))
+    last, size, found = read_log(spark, path).agg(F.max("last_id"), F.sum("added"), name).first()
+    if last is None:
+        last, size = stored.agg(F.coalesce(F.max("id"), F.lit(0)), F.count(F.lit(1))).first()
+        _commit(spark, path, (BASE, BASE, size, last))
+    return StoreState(last, size, found)
+
+
+def _commit(spark: SparkSession, path: str, row: tuple) -> None:
+    values = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, LOAD_LOG, strict=True)]
+    spark.range(1).coalesce(1).select(*values).write.mode("append").parquet(log_path(path))
+
+
+def append_jobs(cleaned: DataFrame, stored: DataFrame, path: str, order: str) -> DataFrame:
+    """Store the jobs among ``cleaned`` whose URL is new; return them as stored.
+
+    The first record per URL by ``order`` wins. URLs in ``stored`` (what the store began with) or
+    in the store at ``path`` are skipped, and new ids follow the largest of both in order of
+    arrival. Records that were loaded before give the rows stored then.
     """
-    spark = cleaned.sparkSession
-    name = load_id or load_name(cleaned, order)
-    known = stored.select("id", "url")
-    others = read_or_empty(spark, path, T.StructType(
-        [*schemas.STORED_JOBS.fields, T.StructField("load", T.StringType())]))
-    known = known.unionByName(others.where(F.col("load") != name).select("id", "url"))
-    own = f"{path}/load={name}"
-    write_jobs(pick_new_jobs(cleaned, known, order), own)
-    return read_jobs(spark, own)
+    identity = content_of(cleaned, order).identity
+    state = _look_up(stored, path, identity)
+    name = state.load or _write_load(cleaned, stored, path, order, identity, state,
+                                     lambda numbered: cleaned.join(numbered, order))
+    return _read_load(cleaned.sparkSession, path, name, order)
 
 
-def read_jobs(spark: SparkSession, path: str) -> DataFrame:
-    """Read the store with its declared schema."""
-    schema = schemas.STORED_JOBS
-    return spark.read.schema(schema).parquet(path).select(*STORE_COLUMNS)
+def _write_load(keys: DataFrame, stored: DataFrame, path: str, order: str, identity: str, state: StoreState,
+                complete: Callable[[DataFrame], DataFrame], export_path: str | None = None) -> str:
+    """Number the new jobs among ``keys (url, order)``, write them whole, and commit.
+
+    ``complete`` turns rows of ``order`` and ``id`` into jobs. Updates ``state``.
+    """
+    spark = keys.sparkSession
+    name = f"{identity}-{uuid.uuid4().hex[:8]}"
+    known = stored.select("url").unionByName(read_jobs(spark, path).select("url"))
+    first = keys.groupBy("url").agg(F.min(order).alias(order))
+    numbered = load.assign_job_ids(load.new_jobs(first, known), state.last_id, order).select(order, "id")
+    added, newest = numbered.agg(F.count(F.lit(1)), F.max("id")).first()
+    # Repeated deliveries of a record are identical.
+    rows = complete(numbered).dropDuplicates([order]).select(*STORE_COLUMNS, order)
+    rows.write.partitionBy("batch_id").parquet(f"{path}/load={name}")
+    if export_path:
+        export_increment(_read_load(spark, path, name), f"{export_path}/load={name}")
+    state.last_id, state.size, state.load = newest or state.last_id, state.size + added, name
+    _commit(spark, path, (identity, name, added, state.last_id))
+    return name
+
+
+def _read_load(spark: SparkSession, path: str, name: str, *extra: str) -> DataFrame:
+    schema = T.StructType([*schemas.STORED_JOBS.fields, *[T.StructField(c, T.LongType()) for c in extra]])
+    return spark.read.schema(schema).parquet(f"{path}/load={name}").select(*STORE_COLUMNS, *extra)
 
 
 def export_increment(jobs: DataFrame, path: str) -> None:
@@ -141,31 +196,37 @@ class LoadResult:
 
 
 def load_job_records(records: DataFrame, stored: DataFrame, out_dir: str,
-                     as_of: dt.datetime = clean.DEFAULT_AS_OF) -> tuple[DataFrame, LoadResult]:
+                     as_of: dt.datetime = clean.DEFAULT_AS_OF,
+                     order: str = "record_id") -> tuple[DataFrame, LoadResult]:
     """Validate, clean, de-duplicate, number, store and export raw job records.
 
-    Returns the added jobs (read back from the store) and the load's counts.
+    Any number of loads can go to the same ``out_dir``; ``stored`` are the jobs that its store began
+    with. Returns the jobs that these records added and the load's counts. The jobs also have the
+    column ``order`` if it isn't ``record_id``.
     """
     spark = records.sparkSession
     store_path, export_path = f"{out_dir}/jobs", f"{out_dir}/export"
     quarantine_path = f"{out_dir}/quarantine"
-    (records.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
-     .select("record_id", "batch_id", "url", "title", "reason")
-     .dropDuplicates(["record_id"])
-     .write.mode("overwrite").parquet(quarantine_path))
-    # Repeated deliveries are identical, so the per-URL min_by picks the same
-    # winner from any copy; no wide de-duplication of whole records is needed.
-    cleaned = clean.clean_jobs(records.where(clean.is_valid()), as_of)
-    name = load_name(records, "record_id")
-    added = append_jobs(cleaned, stored, store_path, "record_id", name)
-    export_increment(added, f"{export_path}/load={name}")
-    received = records.count()
-    valid = records.where(clean.is_valid()).select("record_id").distinct().count()
-    n_added = added.count()
-    result = LoadResult(received=received, valid=valid, added=n_added,
-                        stored=stored.count() + n_added, store_path=store_path,
+    content = content_of(records, order)
+    state = _look_up(stored, store_path, content.identity)
+    before, shown = state.size, [order] if order != "record_id" else []
+    result = LoadResult(received=content.received, valid=content.valid, added=0, stored=before, store_path=store_path,
                         export_path=export_path, quarantine_path=quarantine_path)
-    return added, result
+    if state.load:
+        return _read_load(spark, store_path, state.load, *shown), result
+    (records.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+     .select(order, "batch_id", "url", "title", "reason").dropDuplicates([order])
+     .write.mode("append").parquet(quarantine_path))
+    valid = records.where(clean.is_valid())
+
+    def complete(numbered: DataFrame) -> DataFrame:
+        raw = valid.join(numbered, order, "left_semi").withColumn("record_id", F.col(order))
+        return clean.clean_jobs(raw, as_of).withColumnRenamed("record_id", order).join(numbered, order)
+
+    keys = valid.select(order, text.clean_text("url").alias("url"))
+    name = _write_load(keys, stored, store_path, order, content.identity, state, complete, export_path)
+    result.added, result.stored = state.size - before, state.size
+    return _read_load(spark, store_path, name, *shown), result
 
 
 def write_load_summary(spark: SparkSession, result: LoadResult, path: str) -> None:

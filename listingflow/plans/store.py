@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.functions.text import WHITESPACE_SQL
-from listingflow.operators import clean, extract, load, report, store
+from listingflow.operators import backfill, clean, extract, load, report, store
 from listingflow.session import work_dir
 from listingflow.sources import tables
 
 AS_OF = clean.DEFAULT_AS_OF
+RAW_FIELDS = ["url", *extract.ENTITY_FIELDS, "category", "description"]
 
 
 def first_job_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,36 @@ def ingest_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return added
 
 
+def grow_job_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each run's records into one lasting store, then all runs again; the whole store.
+
+    The second time changes nothing: every load is recognised by its content.
+    """
+    out = work_dir(spark, "grow_job_store")
+    records, stored = tables.job_records(spark, data_dir), tables.stored_jobs(spark, data_dir)
+    # Each run's records in a folder of their own, so that a load reads nothing else.
+    records.withColumn("run", F.col("batch_id")).write.partitionBy("run").parquet(f"{out}/records")
+    runs = [row["batch_id"] for row in records.select("batch_id").distinct().orderBy("batch_id").collect()]
+    for run in runs + runs:
+        batch = spark.read.schema(records.schema).parquet(f"{out}/records/run={run}")
+        store.load_job_records(batch, stored, out, AS_OF)
+    return stored.unionByName(store.read_jobs(spark, f"{out}/jobs")).select(*stored.columns)
+
+
+def backfill_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store with missing descriptions taken from later records of the same URL.
+
+    Writes the corrections and the completed store; returns the columns they touch.
+    """
+    out = work_dir(spark, "backfill_descriptions")
+    stored = tables.stored_jobs(spark, data_dir)
+    backfill.description_corrections(stored, tables.job_records(spark, data_dir)).write.parquet(f"{out}/corrections")
+    completed = backfill.with_corrections(stored, spark.read.schema(backfill.CORRECTIONS).parquet(f"{out}/corrections"))
+    completed.write.parquet(f"{out}/jobs")
+    return spark.read.schema(completed.schema).parquet(f"{out}/jobs").select(
+        "id", "url", "description", "additional_contacts", "filled_from")
+
+
 def ingest_captured_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn captured ad pages into new stored jobs and return them."""
     added, _ = extract_and_load_ads(spark, tables.captures(spark, data_dir),
@@ -92,19 +123,12 @@ def extract_and_load_ads(spark: SparkSession, captures: DataFrame, stored: DataF
     checked = extract.embedded_json(parsed).persist()
     (checked.select("capture_id", "url", "parse_status")
      .write.mode("overwrite").parquet(f"{out_dir}/parse_status"))
-    raw = extract.project_job(checked).withColumn(
-        "description", extract.description_nodes(checked))
-    raw = raw.where(clean.is_valid())
-    cleaned = clean.clean_jobs(raw.withColumn("record_id", F.col("capture_id")), AS_OF)
-    new = store.pick_new_jobs(cleaned.withColumnRenamed("record_id", "capture_id"),
-                              stored, "capture_id")
-    store_path, export_path = f"{out_dir}/jobs", f"{out_dir}/export"
-    new.write.mode("overwrite").parquet(f"{out_dir}/added")
-    added = spark.read.parquet(f"{out_dir}/added")
-    store.write_jobs(added, store_path)
-    store.export_increment(added, export_path)
+    raw = extract.project_job(checked).withColumn("description", extract.description_nodes(checked))
+    # Written once: the load looks at URLs first and at whole records later.
+    raw.select("capture_id", "batch_id", *RAW_FIELDS).write.mode("overwrite").parquet(f"{out_dir}/raw")
     checked.unpersist()
-    return added.select(*store.STORE_COLUMNS, "capture_id"), store_path
+    added, result = store.load_job_records(spark.read.parquet(f"{out_dir}/raw"), stored, out_dir, AS_OF, "capture_id")
+    return added, result.store_path
 
 
 _WS = WHITESPACE_SQL

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listingflow import schemas
 
@@ -31,10 +32,39 @@ def read_or_empty(spark: SparkSession, path: str | None, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+# One row per load of a job store: the name that its content gives it, its folder, how many
+# jobs it added and the largest id since.
+LOAD_LOG = T.StructType([
+    T.StructField("identity", T.StringType()),
+    T.StructField("load", T.StringType()),
+    T.StructField("added", T.LongType()),
+    T.StructField("last_id", T.LongType()),
+])
+
+
+def log_path(path: str) -> str:
+    """Where the commit log of the job store at ``path`` lies."""
+    return path.rstrip("/") + "-log"
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The committed loads of the job store at ``path``; none if it has no log."""
+    return read_or_empty(spark, log_path(path), LOAD_LOG)
+
+
+def read_store(spark: SparkSession, path: str | None) -> DataFrame:
+    """A job store: the jobs of its committed loads, or the whole table if it has no log."""
+    schema = schemas.STORED_JOBS
+    if not path or read_log(spark, path).isEmpty():
+        return read_or_empty(spark, path, schema)
+    loads = read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField("load", T.StringType())]))
+    return loads.join(read_log(spark, path).select("load"), "load", "left_semi").select(*schema.names)
+
+
 def scan_store(spark: SparkSession, jobs_path: str | None,
                log_path: str | None) -> tuple[DataFrame, DataFrame]:
     """Open the job store and the visit log, each empty on a first run."""
-    return (read_or_empty(spark, jobs_path, schemas.STORED_JOBS),
+    return (read_store(spark, jobs_path),
             read_or_empty(spark, log_path, schemas.VISIT_LOG))
 
 
