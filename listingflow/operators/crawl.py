@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.functions import dates, urls
@@ -18,6 +18,7 @@ from listingflow.functions.text import strip_ws
 from listingflow.operators import extract
 from listingflow.operators.joins import broadcast_if_small
 from listingflow.session import checkpoint_root
+from listingflow.sources.tables import is_ok
 
 FAILURE_LABELS = ("not_found", "blocked", "http_error", "timeout", "unknown")
 
@@ -172,6 +173,59 @@ def outstanding_children(links: DataFrame, captures: DataFrame, events: DataFram
             .withColumn("closed", F.col("outstanding") == 0))
 
 
+def completion_links(parsed: DataFrame) -> DataFrame:
+    """The category and ad links that main and listing pages wait for, repeats counted.
+
+    Anchors without an address and links back to the page's parent count as no link.
+    """
+    links = drop_back_links(extract.page_links(parsed, kinds=("category", "ad"))).where("kept AND url IS NOT NULL")
+    return (urls.with_fingerprint(links, "url", "fingerprint")
+            .groupBy("capture_id", "page_url", "fingerprint", (F.col("kind") == "ad").alias("is_ad"))
+            .agg(F.count(F.lit(1)).alias("links")))
+
+
+def responses(captures: DataFrame) -> DataFrame:
+    """Fingerprint, ``capture_id`` and success of every fetch that got a response."""
+    answered = captures.where(F.col("http_status").isNotNull()).select("capture_id", "url", is_ok().alias("ok"))
+    return urls.with_fingerprint(answered, "url", "fingerprint").select("fingerprint", "capture_id", "ok")
+
+
+def settle_links(links: DataFrame, waiting: DataFrame, answers: DataFrame, seen: DataFrame) -> DataFrame:
+    """New ``links`` and those still ``waiting``, each with the capture that settled it, if any.
+
+    An ad link is settled by its own page if its target is in ``seen`` or was received up to
+    then, any other link by the first response after its page. ``answers`` are newer than all that
+    waits. Links and answers of a fingerprint are walked through once, the newest first.
+    """
+    new = links.select("capture_id", "fingerprint", "is_ad", "links")
+    known = new.where("is_ad").select("fingerprint").distinct().join(seen, "fingerprint", "left_semi")
+    none = F.lit(None)
+    rows = (new.withColumn("is_new", F.lit(True)).unionByName(waiting.withColumn("is_new", F.lit(False)))
+            .withColumns({"answer": none.cast("long"), "first_ok": none.cast("long")})
+            .unionByName(answers.select("fingerprint", "capture_id", F.col("capture_id").alias("answer"),
+                                        F.when(F.col("ok"), F.col("capture_id")).alias("first_ok")),
+                         allowMissingColumns=True)
+            .unionByName(known.select("fingerprint", F.lit(-1).cast("long").alias("first_ok")), allowMissingColumns=True))
+    of_link = Window.partitionBy("fingerprint")
+    later = of_link.orderBy(F.desc_nulls_last("capture_id")).rangeBetween(Window.unboundedPreceding, -1)
+    at_once = F.col("is_new") & F.col("is_ad") & (F.col("_first_ok") <= F.col("capture_id"))
+    return (rows.withColumns({"_first_ok": F.min("first_ok").over(of_link), "_next": F.min("answer").over(later)})
+            .where(F.col("links").isNotNull())
+            .select("capture_id", "fingerprint", "is_ad", "links",
+                    F.when(at_once, F.col("capture_id")).otherwise(F.col("_next")).alias("settled_by")))
+
+
+def page_progress(links: DataFrame, settled: DataFrame) -> DataFrame:
+    """Per page that something happened to: links it brought, links settled, and by what."""
+    found = links.groupBy("capture_id").agg(F.max("page_url").alias("url"), F.sum("links").alias("links"))
+    done = settled.where("settled_by IS NOT NULL").groupBy("capture_id").agg(
+        F.sum("links").alias("settled"), F.max("settled_by").alias("settled_by"))
+    none = F.lit(0).cast("long")
+    return found.join(done, "capture_id", "full").select(
+        "capture_id", "url", F.coalesce("links", none).alias("links"), F.coalesce("settled", none).alias("settled"),
+        "settled_by")
+
+
 def reachable_pages(edges: DataFrame, seed_fingerprint: str, max_depth: int,
                     cut_every: int = 4) -> DataFrame:
     """Breadth-first search over fingerprint edges from the seed, up to ``max_depth``.

@@ -41,6 +41,13 @@ def ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_stream_ledger(spark, out)
 
 
+def page_completion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main and listing pages, closed once all their links are answered or known."""
+    out = work_dir(spark, "page_completion_stream")
+    jobs.run_page_completion(spark, jobs.stream_path(data_dir, "captures"), tables.visit_log(spark, data_dir), out)
+    return jobs.read_page_completion(spark, out)
+
+
 def job_link_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad links of listing pages extracted from streamed captures."""
     out = work_dir(spark, "job_link_stream")

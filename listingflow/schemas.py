@@ -61,6 +61,15 @@ VISIT_LOG = T.StructType([
     T.StructField("event_time", T.TimestampNTZType()),
 ])
 
+LEDGER = T.StructType([
+    T.StructField("fingerprint", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("parent_url", T.StringType()),
+    T.StructField("page_type", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("last_processed_date", T.TimestampNTZType()),
+])
+
 ROBOTS_RULES = T.StructType([
     T.StructField("host", T.StringType()),
     T.StructField("prefix", T.StringType()),

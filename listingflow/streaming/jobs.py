@@ -16,10 +16,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listingflow import schemas
 from listingflow.operators import clean, crawl, extract, ledger, load, store
-from listingflow.sources.tables import is_ok
+from listingflow.sources.tables import is_ok, read_or_empty
 
 
 def stream_path(data_dir: str, name: str) -> str:
@@ -119,11 +120,18 @@ def live_company_counts(spark: SparkSession, stored: DataFrame, out_dir: str) ->
 # ----------------------------------------------------------------- ledger
 
 def run_ledger_stream(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1):
-    """Fold visit events into ledger state as they arrive; write changed rows per epoch."""
-    updates_path = f"{out_dir}/ledger_updates"
+    """Fold visit events into ledger state as they arrive; write the whole ledger per epoch.
+
+    A micro-batch gives the state of each fingerprint it touched. Their rows replace those of
+    the ledger before; all others are taken over.
+    """
+    ledger_path = f"{out_dir}/ledger"
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/epoch={epoch}")
+        ledger.ledger_from_state(batch).write.mode("overwrite").parquet(f"{out_dir}/changes/epoch={epoch}")
+        changed = read_or_empty(spark, f"{out_dir}/changes/epoch={epoch}", schemas.LEDGER)
+        kept = _ledger_at(spark, ledger_path, epoch - 1).join(changed, "fingerprint", "left_anti")
+        kept.unionByName(changed).write.mode("overwrite").parquet(f"{ledger_path}/epoch={epoch}")
 
     events = read_stream(spark, source, "visit_log", files_per_trigger)
     state = ledger.ledger_state(events)
@@ -131,14 +139,70 @@ def run_ledger_stream(spark: SparkSession, source: str, out_dir: str, files_per_
                 f"{out_dir}/checkpoint")
 
 
+def _ledger_at(spark: SparkSession, path: str, epoch: int) -> DataFrame:
+    return read_or_empty(spark, f"{path}/epoch={epoch}" if epoch >= 0 else None, schemas.LEDGER)
+
+
 def read_stream_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current ledger: the latest state row of every fingerprint."""
-    updates = _epochs_before(spark, f"{out_dir}/ledger_updates", 1 << 62)
-    latest = (updates.groupBy("fingerprint")
-              .agg(F.max_by(F.struct(*[c for c in updates.columns if c not in ("fingerprint", "epoch")]),
-                            F.col("epoch")).alias("s"))
-              .select("fingerprint", "s.*"))
-    return ledger.ledger_from_state(latest)
+    """The ledger as the last micro-batch left it; empty if nothing has arrived."""
+    path = f"{out_dir}/ledger"
+    return _ledger_at(spark, path, _last_epoch(spark, path))
+
+
+def _last_epoch(spark: SparkSession, path: str) -> int:
+    """The newest epoch written under ``path``, -1 if there is none. Only folder names are read."""
+    written = _epochs_before(spark, path, 1 << 62, T.StructType([T.StructField("epoch", T.LongType())]))
+    last = None if written is None else written.agg(F.max("epoch")).first()[0]
+    return -1 if last is None else last
+
+
+# -------------------------------------------------------- page completion
+
+WAITING = "capture_id long, fingerprint string, is_ad boolean, links long"
+PROGRESS = "capture_id long, url string, links long, settled long, settled_by long"
+
+
+def run_page_completion(spark: SparkSession, source: str, events: DataFrame, out_dir: str,
+                        files_per_trigger: int = 1):
+    """Close main and listing pages as their links are answered, while captures arrive in order.
+
+    An ad link that is known already, from ``events`` or a page received so far, is settled at once;
+    any other link by the next response for its fingerprint. What still waits after a
+    micro-batch is written as a table keyed by fingerprint, which the next one
+    meets with its responses, so pages of any earlier micro-batch can still close.
+    """
+    known = crawl.seen_fingerprints(events)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        # The pages are parsed once; all that follows works on narrow rows.
+        links = crawl.completion_links(extract.parsed_pages(batch, ("main_page", "category_page")))
+        links.write.mode("overwrite").parquet(f"{out_dir}/links/epoch={epoch}")
+        links = spark.read.schema(links.schema).parquet(f"{out_dir}/links/epoch={epoch}")
+        answers = crawl.responses(batch)
+        (answers.where("ok").select("fingerprint").distinct()
+         .write.mode("overwrite").parquet(f"{out_dir}/received/epoch={epoch}"))
+        received = _epochs_before(spark, f"{out_dir}/received", epoch, T.StructType(
+            [T.StructField("fingerprint", T.StringType()), T.StructField("epoch", T.LongType())]))
+        seen = known if received is None else known.unionByName(received.select("fingerprint"))
+        waiting = read_or_empty(spark, f"{out_dir}/waiting/epoch={epoch - 1}" if epoch else None, WAITING)
+        settled = crawl.settle_links(links, waiting, answers, seen).persist()
+        (settled.where("settled_by IS NULL").select("capture_id", "fingerprint", "is_ad", "links")
+         .write.mode("overwrite").parquet(f"{out_dir}/waiting/epoch={epoch}"))
+        crawl.page_progress(links, settled).write.mode("overwrite").parquet(f"{out_dir}/progress/epoch={epoch}")
+        settled.unpersist()
+
+    captures = read_stream(spark, source, "captures", files_per_trigger)
+    return _run(captures.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
+
+
+def read_page_completion(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each page with links: how many are still outstanding, and what settled the last one so far."""
+    progress = read_or_empty(spark, f"{out_dir}/progress", PROGRESS)
+    outstanding = F.sum("links") - F.sum("settled")
+    return progress.groupBy("capture_id").agg(
+        F.max("url").alias("url"), F.sum("links").alias("links"), outstanding.alias("outstanding"),
+        F.when(outstanding == 0, "processed").otherwise("in_progress").alias("status"),
+        F.max("settled_by").alias("settled_by"))
 
 
 # --------------------------------------------------------------- captures
