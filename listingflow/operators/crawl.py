@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from listingflow.functions import dates, urls
 from listingflow.functions.text import strip_ws
 from listingflow.operators import extract
-from listingflow.operators.joins import broadcast_if_small
 from listingflow.session import checkpoint_root
 from listingflow.sources.tables import is_ok
 
@@ -81,8 +80,7 @@ def seen_fingerprints(events: DataFrame) -> DataFrame:
 
 def unseen_links(links: DataFrame, events: DataFrame) -> DataFrame:
     """Links not known to the ledger, plus every link flagged to bypass the test."""
-    seen = broadcast_if_small(seen_fingerprints(events).withColumn("_seen", F.lit(True)),
-                              max_rows=2_000_000)
+    seen = seen_fingerprints(events).withColumn("_seen", F.lit(True))
     return (links.join(seen, "fingerprint", "left")
             .where(F.col("bypass_seen") | F.col("_seen").isNull())
             .drop("_seen"))
@@ -97,7 +95,6 @@ def allowed_links(links: DataFrame, rules: DataFrame) -> DataFrame:
     """
     per_host = (rules.groupBy(F.lower("host").alias("_host"))
                 .agg(F.collect_list(F.struct("prefix", "allow")).alias("_rules")))
-    per_host = broadcast_if_small(per_host, max_rows=100_000)
     target = urls.path_and_query("url")
     with_rules = (links.withColumn("_host", urls.host_of("url"))
                   .withColumn("_target", target)
@@ -131,11 +128,9 @@ def record_yield(checked: DataFrame) -> DataFrame:
     return checked.select("capture_id", F.when(ok, 1).otherwise(0).alias("records"))
 
 
-def page_outcomes(parsed: DataFrame, max_page: int = 1) -> DataFrame:
+def page_outcomes(parsed: DataFrame, links: DataFrame) -> DataFrame:
     """Per received page: links emitted (after cap and back-link filter), records, outcome."""
-    links = drop_back_links(extract.page_links(parsed, max_page=max_page))
-    link_counts = (links.where(F.col("kept")).groupBy("capture_id")
-                   .agg(F.count(F.lit(1)).cast("int").alias("links")))
+    link_counts = links.groupBy("capture_id").agg(F.count(F.lit(1)).cast("int").alias("links"))
     records = record_yield(extract.embedded_json(parsed))
     pages = parsed.select("capture_id")
     out = (pages.join(link_counts, "capture_id", "left")

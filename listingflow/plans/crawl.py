@@ -90,8 +90,8 @@ def discover(parsed: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
 
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each received page produced: waiting links, a record, or nothing."""
-    return crawl.page_outcomes(_parsed(spark, data_dir, "main_page", "category_page", "job_page"),
-                               MAX_PAGE)
+    parsed = _saved_pages(spark, tables.captures(spark, data_dir))
+    return crawl.page_outcomes(parsed, discover(parsed))
 
 
 def outstanding_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,18 +106,24 @@ def update_visit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the new captures: every received page opened, settled ones closed."""
     captures = tables.captures(spark, data_dir)
     events = tables.visit_log(spark, data_dir)
-    new = new_visit_events(captures, _saved_pages(spark, captures), events)
+    parsed = _saved_pages(spark, captures)
+    new = new_visit_events(captures, parsed, written(discover(parsed), "links"), events)
     return ledger.fold_visit_ledger(events.unionByName(new))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the work folder and read back, for results that several steps use."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _saved_pages(spark: SparkSession, captures: DataFrame) -> DataFrame:
     """The page fields of successful captures, written once so that each page is parsed once."""
-    path = work_dir(spark, "page_fields")
-    extract.parsed_pages(captures).write.parquet(path)
-    return spark.read.parquet(path)
+    return written(extract.parsed_pages(captures), "page_fields")
 
 
-def new_visit_events(captures: DataFrame, parsed: DataFrame, events: DataFrame) -> DataFrame:
+def new_visit_events(captures: DataFrame, parsed: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
     """The events that new captures add to the visit log ``events``.
 
     Every received page (any HTTP status; transport failures never enter
@@ -128,9 +134,8 @@ def new_visit_events(captures: DataFrame, parsed: DataFrame, events: DataFrame)
     """
     received = captures.where(F.col("http_status").isNotNull())
     base = events.agg(F.max("seq").alias("m")).first()["m"] or 0
-    outcomes = crawl.page_outcomes(parsed, MAX_PAGE)
-    links = discover(parsed).withColumnRenamed("parent_url", "page_url")
-    children = crawl.outstanding_children(links, captures, events)
+    outcomes = crawl.page_outcomes(parsed, links)
+    children = crawl.outstanding_children(links.withColumnRenamed("parent_url", "page_url"), captures, events)
     received = urls.with_fingerprint(received, "url", "fingerprint")
     opened = ledger.ledger_open(received, base)
     pages = (received.select("capture_id", "batch_id", "url", "fetched_at", "fingerprint")
@@ -151,12 +156,14 @@ def plan_next_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     captures, events = tables.captures(spark, data_dir), tables.visit_log(spark, data_dir)
     parsed = _saved_pages(spark, captures)
-    events = events.unionByName(new_visit_events(captures, parsed, events))
-    return next_frontier(spark, parsed, events, tables.robots_rules(spark, data_dir))
+    links = written(discover(parsed), "links")
+    # Links and new events are written once: the seen test and the ledger both read them.
+    new = written(new_visit_events(captures, parsed, links, events), "visit_events")
+    return next_frontier(spark, parsed, links, events.unionByName(new), tables.robots_rules(spark, data_dir))
 
 
-def next_frontier(spark: SparkSession, parsed: DataFrame, events: DataFrame,
-                  rules: DataFrame, max_page: int = MAX_PAGE) -> DataFrame:
+def next_frontier(spark: SparkSession, parsed: DataFrame, links: DataFrame, events: DataFrame,
+                  rules: DataFrame) -> DataFrame:
     """Unseen or bypassing links, plus the seed and unfinished pages, allowed and ranked.
 
     Seeds and retries have priority 0 and bypass the seen test, and so does the
@@ -165,7 +172,7 @@ def next_frontier(spark: SparkSession, parsed: DataFrame, events: DataFrame,
     recent = (crawl.flag_refresh(parsed, AS_OF, REFRESH_DAYS).where("bypass_seen")
               .select("capture_id", F.lit(True).alias("_recent")))
     is_next = F.col("priority") == extract.PRIORITY["next"]
-    links = (discover(parsed, max_page).where(F.col("depth") <= MAX_DEPTH)
+    links = (links.where(F.col("depth") <= MAX_DEPTH)
              .join(recent, "capture_id", "left")
              .withColumn("bypass_seen", F.col("bypass_seen") | (is_next & F.col("_recent").isNotNull())))
     links = crawl.unseen_links(links, events)
@@ -218,11 +225,13 @@ def crawl_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                               f"{out}/records", AS_OF)
 
     parsed = _saved_pages(spark, captures)
-    discover(parsed).write.mode("overwrite").partitionBy("batch_id").parquet(f"{out}/links")
-    new_visit_events(captures, parsed, events).write.mode("overwrite").parquet(f"{out}/visit_log")
+    links = discover(parsed)
+    links.write.mode("overwrite").partitionBy("batch_id").parquet(f"{out}/links")
+    links = spark.read.schema(links.schema).parquet(f"{out}/links")
+    new_visit_events(captures, parsed, links, events).write.mode("overwrite").parquet(f"{out}/visit_log")
     events = events.unionByName(spark.read.schema(events.schema).parquet(f"{out}/visit_log"))
     ledger.fold_visit_ledger(events).write.mode("overwrite").parquet(f"{out}/ledger")
-    next_frontier(spark, parsed, events, rules).write.mode("overwrite").parquet(f"{out}/frontier")
+    next_frontier(spark, parsed, links, events, rules).write.mode("overwrite").parquet(f"{out}/frontier")
 
     final_store = grown.select(*store.STORE_COLUMNS).unionByName(records_added.select(*store.STORE_COLUMNS))
     report.export_report(report.job_report(final_store), f"{out}/report")

@@ -78,7 +78,8 @@ def test_recent_listing_is_followed_though_its_next_page_is_known(spark, small_c
     event = {"seq": 1, "batch_id": 1, "fingerprint": known, "url": "u", "status": "in_progress", "event_time": _at(1)}
     full = [{f.name: event.get(f.name) for f in schemas.VISIT_LOG.fields}]
     events = spark.createDataFrame(full, schemas.VISIT_LOG)
-    found = crawl.next_frontier(spark, parsed, events, tables.robots_rules(spark, small_crawl), max_page=0)
+    found = crawl.next_frontier(spark, parsed, crawl.discover(parsed, max_page=0), events,
+                                tables.robots_rules(spark, small_crawl))
     assert known in {r.fingerprint for r in found.where("priority = 20").collect()}
 
 
