@@ -20,10 +20,15 @@ from listingflow.llm.secret_scan import redact_secrets
 from listingflow.llm.tables import read_corpus, saved
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """All columns in one, so that no step's own columns can clash with them."""
+    return docs.select(F.struct("*").alias("document"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any text in a language; profiles come from those with a ``lang``."""
-    found = identify_language(docs, learn_profiles(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    found = identify_language(_packed(docs).withColumn("text", F.col("document.text")), learn_profiles(docs))
+    return found.where(F.col("lang_pred") != UNKNOWN).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,9 +43,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Use each document as often as the target shares of the domains ask for."""
-    mixed = mix_domains(docs, train_domains(docs, read_corpus(spark, data_dir, "labels")))
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return mixed.where("copies > 0").select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    domains = train_domains(docs, read_corpus(spark, data_dir, "labels"))
+    mixed = mix_domains(_packed(docs), domains, text="document.text")
+    return mixed.where("copies > 0").select(F.explode(F.array_repeat("document", F.col("copies")))).select("col.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
