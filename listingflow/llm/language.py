@@ -45,9 +45,12 @@ def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     Letters are lower-cased; anything else separates words. N-grams of two and
     three also see the edges of words.
     """
-    parts = []
-    for start in range(0, len(text or ""), SLICE_CHARS):
-        piece = text[start:start + SLICE_CHARS].lower().encode("utf-32-le", "surrogatepass")
+    parts, end, text = [], 0, text or ""
+    while end < len(text):
+        start, end = end, end + SLICE_CHARS
+        while end < len(text) and text[end].isalpha():  # a slice ends where a word does
+            end += 1
+        piece = text[start:end].lower().encode("utf-32-le", "surrogatepass")
         points = np.frombuffer(piece, np.uint32).astype(np.int64)
         points = np.concatenate([[0], np.where(_is_letter()[points], points, 0), [0]])
         points = points[np.concatenate([[True], (points[1:] != 0) | (points[:-1] != 0)])]
