@@ -11,12 +11,16 @@ from __future__ import annotations
 import numpy as np
 
 
+# Symbols that are compared at once. A byte is its value plus one; zero stands behind each segment.
+_SYMBOLS, _BITS = 7, 9
+
+
 def _words(text: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place as one number that sorts like them."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    """The symbols from each place as one number that sorts like them."""
+    padded = np.concatenate([text, np.zeros(_SYMBOLS, text.dtype)])
     found = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        found = (found << np.uint64(8)) | padded[i:i + len(text)]
+    for i in range(_SYMBOLS):
+        found = (found << np.uint64(_BITS)) | padded[i:i + len(text)]
     return found
 
 
@@ -31,7 +35,7 @@ def suffix_order(words: np.ndarray, depth: int) -> np.ndarray:
     group = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
     rank = np.zeros(n + depth, np.int64)
     rank[order] = group + 1
-    known = 8
+    known = _SYMBOLS
     while known < depth:
         tied = np.flatnonzero(~(starts & np.append(starts[1:], True)))
         if not len(tied):
@@ -59,11 +63,11 @@ def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -
         going, at, to = going[inside], at[inside], to[inside]
         differs = words[at] ^ words[to]
         same = differs == 0
-        # The highest differing bit tells how many leading bytes agree.
+        # The highest differing bit tells how many leading symbols agree.
         bits = np.frexp((differs[~same] >> np.uint64(11)).astype(float))[1] + 11
         bits = np.where(differs[~same] < (1 << 11), np.frexp(differs[~same].astype(float))[1], bits)
-        shared[going[~same]] += (64 - bits) // 8
-        shared[going[same]] += 8
+        shared[going[~same]] += (_SYMBOLS * _BITS - bits) // _BITS
+        shared[going[same]] += _SYMBOLS
         going = going[same]
         going = going[shared[going] < most[going]]
     return np.minimum(shared, most)
@@ -72,10 +76,11 @@ def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -
 def matching_statistics(segments: list[bytes]) -> np.ndarray:
     """The longest match elsewhere from each place of the joined segments.
 
-    A zero byte stands behind each segment; matches end before it.
+    A symbol that no text can hold stands behind each segment; matches end before it.
     """
-    text = np.frombuffer(b"\0".join(segments) + b"\0", np.uint8)
     ends = np.cumsum([len(s) + 1 for s in segments]) - 1
+    text = np.frombuffer(b"\0".join(segments) + b"\0", np.uint8).astype(np.uint16) + 1
+    text[ends] = 0
     room = np.repeat(ends, [len(s) + 1 for s in segments]) - np.arange(len(text))
     words = _words(text)
     order = suffix_order(words, 1 << (max(map(len, segments)) + 1).bit_length())
