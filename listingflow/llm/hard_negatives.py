@@ -24,6 +24,8 @@ POSITIVES, NEGATIVES = 5, 3
 # Negatives score between these percentages of the positive's score.
 LEAST_PERCENT, MOST_PERCENT = 50, 95
 BLOCK_VECTORS, CHUNK_ANCHORS, PACK_ZONES = 4096, 1024, 4096
+# Windows whose scores a task holds at a time.
+TASK_WINDOWS = 512
 # The curve runs through the dimensions that vary most.
 CURVE_DIMENSIONS, CURVE_BITS = 8, 7
 # Inner products stay within the whole numbers that doubles hold exactly.
@@ -120,9 +122,9 @@ def _chooser(width: int, same_label: bool, first_look: bool) -> Callable[[pd.Dat
         first, last = zones["first_label"].to_numpy(), zones["last_label"].to_numpy()
         suits = (first <= label) & (label <= last) if same_label else (first != label) | (last != label)
         fits = suits & (least <= asks["high"].to_numpy()[:, None]) & (most >= asks["low"].to_numpy()[:, None])
-        if first_look:  # only the block that promises most
-            best = np.where(fits, most, -np.inf)
-            fits &= np.arange(len(zones)) == best.argmax(axis=1)[:, None]
+        if first_look:  # the one block that promises most to most of the chunk, whose anchors are neighbours
+            votes = np.bincount(np.where(fits, most, -np.inf).argmax(axis=1)[fits.any(axis=1)], minlength=len(zones))
+            fits = (votes == votes.max()) & (np.cumsum(votes == votes.max()) == 1) & fits
         return pd.DataFrame({"chunk": asks["chunk"].iloc[0], "block": zones["block"][fits.any(axis=0)]})
     return choose
 
@@ -130,28 +132,29 @@ def _chooser(width: int, same_label: bool, first_look: bool) -> Callable[[pd.Dat
 def _reader(width: int, k: int, same_label: bool) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """The ``k`` best scores of a block inside each window of a chunk of anchors."""
     def read(asks: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [(np.empty(0, np.int64),) * 4]
         if len(asks) and len(stored):
             block = stored.iloc[0]
             ids, labels, matrix = _unpacked(block["ids"]), _unpacked(block["labels"]), _unpacked(block["matrix"], float)
-            low, high = (_unpacked(block[end], float)[None] for end in ("low", "high"))
-            for (anchor_id, label), windows in asks.groupby(["vec_id", "label"]):
-                vector = stack(windows["values"].iloc[:1], width)
-                least, most = (float(end[0, 0]) for end in _bounds(vector, low, high))
-                windows = windows[(windows["low"] <= most) & (windows["high"] >= least)]
-                usable = (labels == label) & (ids != anchor_id) if same_label else labels != label
-                if not len(windows) or not usable.any():
-                    continue
-                scores = matrix[usable] @ vector[0]
-                order = np.argsort(-scores, kind="stable")  # rows are by id, so ties go to the smaller
-                falling = -scores[order]
-                for name, least, most in zip(windows["name"], windows["low"], windows["high"], strict=True):
-                    start, end = np.searchsorted(falling, -most), np.searchsorted(falling, -least, "right")
-                    took = order[start:min(end, start + k)]
-                    found.append(pd.DataFrame({"anchor_id": anchor_id, "name": name, "vec_id": ids[usable][took],
-                                               "score": scores[took].astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame(
-            {c: np.empty(0, np.int64) for c in ("anchor_id", "name", "vec_id", "score")})
+            for start in range(0, len(asks), TASK_WINDOWS):
+                part = asks.iloc[start:start + TASK_WINDOWS]
+                anchor, label, least, most, name = (part[c].to_numpy()[:, None] for c in
+                                                    ("vec_id", "label", "low", "high", "name"))
+                scores = stack(part["values"], width) @ matrix.T
+                fits = (scores >= least) & (scores <= most)
+                fits &= (labels == label) & (ids != anchor) if same_label else labels != label
+                many = np.flatnonzero(np.count_nonzero(fits, axis=1) > k)
+                if len(many):  # leave out what is below the k-th best
+                    inside = np.where(fits[many], scores[many], -np.inf)
+                    fits[many] &= inside >= np.partition(inside, -k, axis=1)[:, -k, None]
+                window, row = np.nonzero(fits)
+                order = np.lexsort((ids[row], -scores[window, row], window))
+                window, row = window[order], row[order]
+                best = np.arange(len(window)) - np.searchsorted(window, window) < k
+                window, row = window[best], row[best]
+                found.append((anchor[window, 0], name[window, 0], ids[row], scores[window, row].astype(np.int64)))
+        columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+        return pd.DataFrame(dict(zip(("anchor_id", "name", "vec_id", "score"), columns, strict=True)))
     return read
 
 
@@ -163,8 +166,8 @@ def _each(count: int) -> Column:
 def _best_in_windows(asks: DataFrame, blocks: DataFrame, width: int, k: int, same_label: bool) -> DataFrame:
     """The ``k`` best rows in each window (``low`` to ``high``) of each anchor, with their ``rank``.
 
-    The block that promises most is read first. Its ``k``-th score raises the window's
-    lower end, and then every block that may still hold something in the window is read.
+    The block that promises most to a chunk of anchors is read first. Its ``k``-th score raises
+    a window's lower end, and then every block that may still hold something in the window is read.
     """
     zones = blocks.select("block", "first_label", "last_label", "low", "high",
                           F.floor(F.col("block") / PACK_ZONES).alias("pack"))
