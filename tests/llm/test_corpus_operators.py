@@ -10,7 +10,10 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
+from listingflow.llm import language, vector_duplicates
 from listingflow.llm.components import connected_components
 from listingflow.llm.language import identify_language, learn_profiles
 from listingflow.llm.mixing import mix_domains, train_domains
@@ -154,15 +157,25 @@ def test_plan_uses_every_piece_once():
 
 def test_matching_statistics_equal_all_pairs():
     draw = random.Random(5)
-    for _ in range(40):
-        base = "".join(draw.choice("abc") for _ in range(30))
-        parts = [(base[draw.randint(0, 20):] + draw.choice("abc")).encode() for _ in range(4)]
+    for letters in ["abc"] * 40 + ["a\0\x01"] * 40:
+        base = "".join(draw.choice(letters) for _ in range(30))
+        parts = [(base[draw.randint(0, 20):] + draw.choice(letters)).encode() for _ in range(4)]
         places = [(k, i) for k, p in enumerate(parts) for i in range(len(p) + 1)]
         expected = [max(len(os.path.commonprefix([parts[k][i:], parts[q][j:]]))
                         for q, j in places if (q, j) != (k, i)) for k, i in places]
         assert matching_statistics(parts).tolist() == expected
 
 
+def test_repeats_of_planted_passages_and_zero_characters(spark):
+    """Passages of 300 to 600 bytes planted in made-up texts, some with zero characters at their ends."""
+    rows = []
+    for i in range(24):
+        passage = prose(50 + i // 2, 200)[:300 + 25 * (i // 2)]
+        edge = "\0" * (i % 5)
+        rows.append((i, prose(80 + i, 60) + edge + passage + edge + ("" if i % 3 else prose(110 + i, 20)), "xx", "a", 1))
+    test_repeats_equal_a_count_of_all_strings(spark.createDataFrame(rows, DOCUMENTS))
+
+
 def test_repeats_equal_a_count_of_all_strings(documents):
     texts = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
     seen = {}
@@ -210,6 +223,23 @@ def test_vector_links_equal_all_pairs(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
 
 
+def test_vector_links_of_many_lists(spark, monkeypatch):
+    """Lists of two levels: at least nine in ten links are found, and groups follow from the links."""
+    monkeypatch.setattr(vector_duplicates, "VECTORS_PER_LIST", 10)
+    monkeypatch.setattr(vector_duplicates, "LEVEL_CENTRES", 8)
+    draw = np.random.default_rng(9)
+    base = draw.normal(size=(150, 24))
+    matrix = base[np.arange(600) % 150] + draw.normal(size=(600, 24)) * 0.1
+    found = link_vectors(spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<double>"))
+    found = {row.vec_id: row for row in found.collect()}
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    links = (matrix @ matrix.T >= 0.95).sum(axis=1) - 1
+    own = np.array([found[i].n_links for i in range(600)])
+    assert (own <= links).all() and own.sum() >= 0.9 * links.sum() > 0
+    assert all(found[i].component_id <= i and found[i].component_id % 150 == i % 150 for i in range(600))
+    assert sum(row.kept for row in found.values()) < 200
+
+
 def test_url_rules(spark):
     urls = ["http://Sub.Example.NET/en/x?q", "http://example.net/fr/", "https://a.example.com/de/1#t", "x", None,
             "http://my.org/fr/", "http://myexample.com/de/", "http://example.net", "a://b://c.net/x"]
@@ -252,7 +282,7 @@ def mix_known(spark, clean: int, poor: int, toxic: int):
             return np.ones(len(texts), int), np.array([chances[text] for text in texts]).reshape(-1, 3)
 
     texts = ["clean"] * clean + ["poor"] * poor + ["toxic"] * toxic
-    return mix_domains(spark.createDataFrame([(text,) for text in texts], "text string"), Known())
+    return mix_domains(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), Known())
 
 
 def test_mixing_drops_rare_toxic_text(spark, caplog):
@@ -260,14 +290,40 @@ def test_mixing_drops_rare_toxic_text(spark, caplog):
     rates = {r["text"]: r["max(rate)"] for r in rows}
     assert rates["toxic"] < 0.01
     assert abs(rates["clean"] - 1) < 0.05 and abs(rates["poor"] - 1) < 0.05
-    assert {r["text"]: r["sum(copies)"] for r in rows} == {"clean": 968, "poor": 30, "toxic": 0}
-    assert "not converged" not in caplog.text
+    copies = {r["text"]: r["sum(copies)"] for r in rows}
+    assert copies["clean"] == 968 and copies["toxic"] == 0
+    assert copies["poor"] in (29, 30)  # drawn from a rate just below one
+    assert "out of reach" not in caplog.text
+
+
+def test_mixing_reports_targets_out_of_reach(spark, caplog):
+    assert {row.copies for row in mix_known(spark, 50, 0, 0).collect()} == {1}
+    assert "out of reach" in caplog.text
+
+
+def test_copies_meet_the_targets_too(spark):
+    """Far too much poor text: what is drawn keeps the target shares, not only the expectation."""
+    rows = {r["text"]: r["n"] for r in mix_known(spark, 20_000, 9_000, 500).groupBy("text").agg(
+        F.sum("copies").alias("n")).collect()}
+    assert rows["clean"] == 20_000 and rows["toxic"] == 0
+    assert abs(rows["poor"] * 0.97 / (20_000 / 0.97 * 0.03) - 1) < 0.15
+
+
+def test_mixing_without_labels_and_clashing_columns(spark, documents):
+    clashing = documents.selectExpr("*", "'mine' AS tokens", "'mine' AS rate", "'mine' AS score", "'mine' AS _draw")
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    mixed = mix_domains(clashing.select("doc_id", "text"), train_domains(clashing, none))
+    assert mixed.count() == documents.count()
+    for stage in (corpus_pipeline.keep_known_languages(spark, clashing, ""),):
+        assert stage.columns == clashing.columns
+        assert {tuple(row) for row in stage.select("tokens", "rate", "score", "_draw").collect()} == {("mine",) * 4}
 
 
-def test_mixing_reports_targets_out_of_reach(spark, caplog, monkeypatch):
-    monkeypatch.setattr("listingflow.llm.mixing.STEPS", 3)
-    mix_known(spark, 50, 0, 0)
-    assert "not converged after 3 steps" in caplog.text
+def test_long_texts_are_cut_between_words(monkeypatch):
+    text = prose(5, 400) + " " + "x" * 90
+    whole = dict(zip(*map(np.ndarray.tolist, language.count_ngrams(text)), strict=True))
+    monkeypatch.setattr(language, "SLICE_CHARS", 50)
+    assert dict(zip(*map(np.ndarray.tolist, language.count_ngrams(text)), strict=True)) == whole
 
 
 def test_empty_tables(spark, documents):
