@@ -11,6 +11,7 @@ in the JVM.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -75,6 +76,8 @@ class _PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.p = profile
         self.stack = []  # (tag, selector flags, text collectors) per open element
+        self.open = Counter()    # open elements by name
+        self.listening = []      # text lists of open elements, outermost first
         self.in_category = 0
         self.in_card = 0
         self.in_numbers = 0
@@ -99,7 +102,7 @@ class _PageParser(HTMLParser):
     def _close_implied(self, tag):
         """Close what the new element ends without an end tag: a list item or a paragraph."""
         ended, scope = ("li", LISTS) if tag == "li" else ("p", PARAGRAPH_SCOPES)
-        if tag != "li" and tag not in ENDS_PARAGRAPH:
+        if not self.open[ended] or (tag != "li" and tag not in ENDS_PARAGRAPH):
             return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == ended:
@@ -143,6 +146,8 @@ class _PageParser(HTMLParser):
         self.in_card += flags[1]
         self.in_numbers += flags[2]
         self.stack.append((tag, flags, roles))
+        self.open[tag] += 1
+        self.listening += [pieces for _, pieces in roles]
         if (self.body_depth is None and not self.body_done
                 and _matches(tag, classes, self.p.ad_body)):
             self.body_depth = len(self.stack)
@@ -155,7 +160,9 @@ class _PageParser(HTMLParser):
             self._pop()
 
     def _pop(self):
-        tag, flags, _ = self.stack.pop()
+        tag, flags, roles = self.stack.pop()
+        self.open[tag] -= 1
+        del self.listening[len(self.listening) - len(roles):]
         self.in_category -= flags[0]
         self.in_card -= flags[1]
         self.in_numbers -= flags[2]
@@ -164,6 +171,8 @@ class _PageParser(HTMLParser):
             self.body_done = True
 
     def handle_endtag(self, tag):
+        if not self.open[tag]:
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 while len(self.stack) > i:
@@ -171,9 +180,8 @@ class _PageParser(HTMLParser):
                 return
 
     def handle_data(self, data):
-        for _, _, roles in self.stack:
-            for _, pieces in roles:
-                pieces.append(data)
+        for pieces in self.listening:
+            pieces.append(data)
         if self.body_depth is not None and len(self.stack) > self.body_depth:
             self.nodes.append(data)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,11 @@ def test_a_batch_in_parts_and_replays_keep_one_row_per_url(spark):
     kept = store.read_jobs(spark, path).collect()
     assert sorted(r.url for r in kept) == ["u1", "u2", "u3", "u4"]
     assert len({r.id for r in kept}) == 4
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    """Made-up pages of elements that are never closed, with stray end tags."""
+    start = time.process_time()
+    fields = parse_page('<div>x</b><div class="card ad"><a href="/ad">' + "<div>x</i>" * 20_000)
+    assert fields["ad_hrefs"] == ["/ad"]
+    assert time.process_time() - start < 2
