@@ -12,6 +12,7 @@ import brute
 from listingflow.plans import streams
 from listingflow.sources import tables
 from listingflow.streaming import jobs as streaming
+from oracle_compare import as_bag, spark_rows
 from test_crawl_links import links_of
 from test_loads_and_streams import _split_table
 
@@ -77,3 +78,18 @@ def test_the_ledger_lies_on_disk_after_each_micro_batch(spark, small_dir):
         rows = spark.read.parquet(f"{work}/out/ledger/epoch={epoch}").collect()
         assert {r.fingerprint: r.status for r in rows} == {mark: status[mark] for mark in opened}
         assert len(rows) == len(opened)
+
+
+@pytest.mark.parametrize("stream, table, order", [
+    ("company_counts_stream", "job_records", "record_id")])
+def test_many_small_files_are_drained_in_one_micro_batch(spark, small_dir, monkeypatch, stream, table, order):
+    work = tempfile.mkdtemp(prefix="backlog-")
+    for name in ("job_records", "stored_jobs", "visit_log", "captures"):
+        if name != table:
+            os.symlink(f"{small_dir}/{name}.parquet", f"{work}/{name}.parquet")
+    _split_table(f"{small_dir}/{table}.parquet", f"{work}/{table}.parquet", order, 4)
+    monkeypatch.setattr(streams, "work_dir", lambda *_: f"{work}/out")
+    found = spark_rows(getattr(streams, stream)(spark, work))
+    assert [name for name in os.listdir(f"{work}/out/checkpoint/commits") if name.isdigit()] == ["0"]
+    monkeypatch.setattr(streams, "work_dir", lambda *_: f"{work}/whole")
+    assert found and as_bag(found) == as_bag(spark_rows(getattr(streams, stream)(spark, small_dir)))
