@@ -81,10 +81,9 @@ def test_the_ledger_lies_on_disk_after_each_micro_batch(spark, small_dir):
 
 
 @pytest.mark.parametrize("stream, table, order", [
-    ("company_counts_stream", "job_records", "record_id"),
-    ("ingest_stream", "job_records", "record_id"),
-    ("ledger_stream", "visit_log", "seq"),
-    ("failure_monitor_stream", "captures", "capture_id")])
+    ("company_counts_stream", "job_records", "record_id"), ("ingest_stream", "job_records", "record_id"),
+    ("ledger_stream", "visit_log", "seq"), ("failure_monitor_stream", "captures", "capture_id"),
+    ("page_completion_stream", "captures", "capture_id")])
 def test_many_small_files_are_drained_in_one_micro_batch(spark, small_dir, monkeypatch, stream, table, order):
     work = tempfile.mkdtemp(prefix="backlog-")
     for name in ("job_records", "stored_jobs", "visit_log", "captures"):
