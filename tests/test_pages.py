@@ -166,3 +166,14 @@ def test_resolution_follows_rfc_examples(spark):
     got = [r[0] for r in df.select(urls.resolve(F.lit("http://a/b/c/d;p?q"), F.col("ref"))).collect()]
     assert got == [want for _, want in RESOLVE_CASES]
     assert [brute.resolve("http://a/b/c/d;p?q", r) for r, _ in RESOLVE_CASES] == got
+
+
+def test_large_batches_of_pages_are_parsed_in_pieces():
+    import pyarrow as pa
+
+    from listingflow.functions import html
+    pages = [f"<div class='card ad'><a href='/{i}'>x</a></div>" if i % 7 else None for i in range(1000)]
+    pieces = list(html.parse_batches(iter([pa.array(pages), pa.array([], pa.string())])))
+    assert max(map(len, pieces)) <= html.PAGES_AT_ONCE
+    found = [page["ad_hrefs"] for piece in pieces for page in piece.to_pylist()]
+    assert found == [[f"/{i}"] if i % 7 else [] for i in range(1000)]
