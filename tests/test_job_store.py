@@ -87,3 +87,14 @@ def test_growing_store_equals_loading_in_order(spark, odd_dir):
     assert grown.columns == STORED_JOBS.names
     found = sorted((r.id, r.batch_id, r.url) for r in grown.collect())
     assert found == sorted(want + list(stored[["id", "batch_id", "url"]].itertuples(index=False, name=None)))
+
+
+def test_checked_ad_pages_are_written_and_not_cached(spark, small_dir, monkeypatch):
+    from listingflow.sources import tables
+    captures, stored = tables.captures(spark, small_dir), tables.stored_jobs(spark, small_dir)
+    cached = []
+    monkeypatch.setattr(type(captures), "persist", lambda df, *_: cached.append(df.columns) or df)
+    out = tempfile.mkdtemp(prefix="ads-")
+    plans.extract_and_load_ads(spark, captures, stored, out)
+    statuses = spark.read.parquet(f"{out}/parse_status").count()
+    assert cached == [] and statuses == spark.read.parquet(f"{out}/checked").count() > 0
