@@ -313,3 +313,12 @@ def test_expired_ads_hand_made(spark, tmp_path):
         schemas.JOB_RECORDS).write.parquet(str(tmp_path / "job_records.parquet"))
     got = insights.expired_ads(spark, str(tmp_path)).collect()
     assert [(r.id, r.days_expired) for r in got] == [(2, (day - dt.date(2026, 11, 2)).days)]
+
+
+def test_a_crawl_cycle_parses_each_page_once(spark, small_dir, monkeypatch):
+    from listingflow.operators import extract
+    from listingflow.plans import crawl
+    parse, calls = extract.parsed_pages, []
+    monkeypatch.setattr(extract, "parsed_pages", lambda *args: calls.append(args) or parse(*args))
+    rows = {row.step: row.rows for row in crawl.crawl_run(spark, small_dir).collect()}
+    assert len(calls) == 1 and min(rows.values()) > 0
