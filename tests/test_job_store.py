@@ -98,3 +98,21 @@ def test_checked_ad_pages_are_written_and_not_cached(spark, small_dir, monkeypat
     plans.extract_and_load_ads(spark, captures, stored, out)
     statuses = spark.read.parquet(f"{out}/parse_status").count()
     assert cached == [] and statuses == spark.read.parquet(f"{out}/checked").count() > 0
+
+
+def test_loads_send_no_growing_table_through_the_driver(spark, small_dir, monkeypatch):
+    """Known URLs, new ids and texts meet in merge joins, however small they are."""
+    from listingflow.sources import tables
+    records, stored = tables.job_records(spark, small_dir), tables.stored_jobs(spark, small_dir)
+    planned = []
+    for step in ("checkpoint", "dropDuplicates"):
+        def noted(df, *args, _step=getattr(type(records), step), **options):
+            planned.append(df._jdf.queryExecution().executedPlan().toString())
+            return _step(df, *args, **options)
+        monkeypatch.setattr(type(records), step, noted)
+    out = tempfile.mkdtemp(prefix="store-")
+    for half in (0, 1):
+        store.load_job_records(records.where(f"record_id % 2 = {half}"), stored, out)
+    joins = [line for plan in planned for line in plan.split("\n") if "Join [" in line]
+    on_keys = [line for line in joins if "Join [url#" in line or "Join [record_id#" in line]
+    assert len(on_keys) >= 6 and all("SortMergeJoin" in line for line in on_keys)
