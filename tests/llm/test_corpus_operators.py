@@ -23,6 +23,7 @@ from listingflow.llm.quality import score_quality, train_quality
 from listingflow.llm.repeats import find_repeats
 from listingflow.llm.run_index import matching_statistics
 from listingflow.llm.secret_scan import find_secrets, redact_secrets
+from listingflow.llm.tables import saved
 from listingflow.llm.top_k import top_k
 from listingflow.llm.url_filter import POLICY, filter_urls
 from listingflow.llm.vector_duplicates import link_vectors
@@ -145,6 +146,18 @@ def test_packing_is_gapless_and_fills_sequences(spark, documents):
     assert len(sequences) == -(-sum(p.length for p in pieces) // 2048)
 
 
+def test_tables_between_steps_are_compressed_well(spark, tmp_path):
+    texts = spark.createDataFrame([(i, prose(200 + i, 2000)) for i in range(20)], "doc_id long, text string").coalesce(1)
+    texts.write.parquet(str(tmp_path / "plain"), compression="snappy")
+
+    def size(files):
+        return sum(os.path.getsize(f.removeprefix("file://")) for f in files)
+
+    table = saved(texts, "texts")
+    assert size(table.inputFiles()) < 0.8 * size(spark.read.parquet(str(tmp_path / "plain")).inputFiles())
+    assert sorted(table.collect()) == sorted(texts.collect())
+
+
 def test_plan_uses_every_piece_once():
     counts = np.bincount(np.random.default_rng(3).integers(1, 65, 500), minlength=65)
     used = np.zeros(65, int)
