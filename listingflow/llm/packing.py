@@ -13,10 +13,13 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +33,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_CACHE = 500_000
 # Unseen words encoded in one call.
 WORDS_PER_CALL = 50
+# About as much text is tokenized at once; a text is never divided.
+TEXT_BYTES = 4 << 20
+# Marks that end a word, after a plain letter or digit. Special tokens end with ">", so it isn't one.
+LAST_MARKS = r"([0-9A-Za-zÀ-ÖØ-öø-ÿ])([!-/:-=?@\[-`{-~]+)(\s|$)"
 
 
 class WordTokenizer:
@@ -37,6 +44,8 @@ class WordTokenizer:
 
     For tokenizers that drop white space and never join text across it, the
     ids of a text are those of its words in order, and most words repeat.
+    Marks after a word have ids of their own, so a word is encoded once whatever
+    follows it.
     """
 
     def __init__(self, path: str):
@@ -45,32 +54,34 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
 
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
+    def _encode(self, words: list[str]) -> list[bytes]:
         runs = [words[i:i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
-        coded = self.tokenizer.encode_batch([" ".join(run) for run in runs], add_special_tokens=False)
-        found = {}
-        for run, code in zip(runs, coded, strict=True):
+        found = []
+        for run in runs:
+            code = self.tokenizer.encode(" ".join(run), add_special_tokens=False)
             lengths = np.fromiter(map(len, run), np.int64, len(run)) + 1
-            ids = np.array(code.ids, "<u4")
-            begins = np.fromiter((begin for begin, _ in code.offsets), np.int64, len(ids))
-            cuts = np.searchsorted(begins, np.cumsum(lengths) - lengths).tolist() + [len(ids)]
-            raw = ids.tobytes()
-            for word, low, high in zip(run, cuts[:-1], cuts[1:], strict=True):
-                found[word] = raw[4 * low:4 * high]
+            raw = np.array(code.ids, "<u4").tobytes()
+            begins = np.fromiter(map(itemgetter(0), code.offsets), np.int64, len(raw) // 4)
+            cuts = (4 * np.searchsorted(begins, np.cumsum(lengths) - lengths)).tolist() + [len(raw)]
+            found += [raw[low:high] for low, high in pairwise(cuts)]
         return found
 
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit token ids of each text."""
-        split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        unseen = {word for words in split for word in words} - self.known.keys()
-        known = self.known
-        if unseen:
-            found = self._encode(sorted(unseen))
-            if len(known) + len(found) <= WORD_CACHE:
-                known.update(found)
-            else:
-                known = {**known, **found}
-        return [b"".join([known[word] for word in words]) for words in split]
+    def encode_batch(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian 32-bit token ids of each text; NULL counts as empty."""
+        apart = pc.replace_substring_regex(texts.fill_null(""), LAST_MARKS, r"\1 \2\3")
+        split = pc.ascii_split_whitespace(apart)
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        coded = [self.known.get(word) for word in words]
+        unseen = [i for i, ids in enumerate(coded) if ids is None]
+        found = self._encode([words[i] for i in unseen]) if unseen else []
+        for i, ids in zip(unseen, found, strict=True):
+            coded[i] = ids
+        if len(self.known) + len(found) <= WORD_CACHE:
+            self.known.update((words[i], coded[i]) for i in unseen)
+        ids = pa.array(coded, pa.large_binary()).take(places.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary()))
+        return joined.to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -95,9 +106,11 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, keep_ids: bool = Tru
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                coded = _tokenizer(name).encode_batch([t or "" for t in part.column("text").to_pylist()])
+            sizes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0))
+            cuts = np.flatnonzero(np.diff(sizes // TEXT_BYTES)) + 1
+            for low, high in pairwise(np.unique([0, *cuts, batch.num_rows]).tolist()):
+                part = batch.slice(low, high - low)
+                coded = _tokenizer(name).encode_batch(part.column("text"))
                 rows = [(doc, i, raw[at:at + step])
                         for doc, ids in zip(part.column("doc_id").to_pylist(), coded, strict=True)
                         for raw in [ids + end] for i, at in enumerate(range(0, len(raw), step))]

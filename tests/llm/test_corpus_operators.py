@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from listingflow.llm.components import connected_components
 from listingflow.llm.language import identify_language, learn_profiles
 from listingflow.llm.mixing import mix_domains, train_domains
 from listingflow.llm.near_duplicates import _links_in_block, near_duplicates, without_near_duplicates
-from listingflow.llm.packing import TOKENIZER_FILE, pack_documents, plan_fillings
+from listingflow.llm.packing import TOKENIZER_FILE, WordTokenizer, pack_documents, plan_fillings
 from listingflow.llm.quality import score_quality, train_quality
 from listingflow.llm.repeats import find_repeats
 from listingflow.llm.run_index import matching_statistics
@@ -146,6 +147,24 @@ def test_packing_is_gapless_and_fills_sequences(spark, documents):
     assert len(sequences) == -(-sum(p.length for p in pieces) // 2048)
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow():
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer.encode_batch(pa.array(["river, river", "the river. river!", None]))
+    assert tokenizer.known.keys() - {""} == {"river", "the", ",", ".", "!"}
+
+
+def test_ids_of_remembered_words_equal_those_of_whole_texts():
+    """Made-up texts of letters, marks, accents apart from their letters, special tokens and odd spaces."""
+    parts = ["a", "B", "word", "É", "T\u0308", "\u0301", "\u0338", "İ", "漢", "²", "7", "'s", "'", ".", ",", "=", "%%", "_",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "<|", ">", " ", " ", "\n", "\x0b", "\x1c", "\x85", "\u3000", "\0"]
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    expected = [np.array(code.ids, "<u4").tobytes()
+                for code in tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert tokenizer.encode_batch(pa.array(texts)) == expected
+
+
 def test_tables_between_steps_are_compressed_well(spark, tmp_path):
     texts = spark.createDataFrame([(i, prose(200 + i, 2000)) for i in range(20)], "doc_id long, text string").coalesce(1)
     texts.write.parquet(str(tmp_path / "plain"), compression="snappy")
