@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 import brute
+from listingflow.operators import extract
 from listingflow.plans import pages
 
 FOLDERS = ["small_dir", "mid_dir", "odd_dir"]
@@ -114,6 +115,40 @@ def test_embedded_json_and_entity(spark, request, folder):
     assert _bag(got_jobs) == _bag(jobs)
 
 
+def _state(root_query, **entities):
+    """An embedded document, made up for the tests, with these entities."""
+    state = json.dumps({"ROOT_QUERY": root_query} | entities)
+    return '{"props": {"pageProps": {"initialApolloState": %s}}}' % state
+
+
+ODD_DOCUMENTS = {
+    None: "no_payload", "": "bad_json", "{": "bad_json", "{}": "no_entity", " null ": "no_entity",
+    "[1]": "bad_shape", '"text"': "bad_shape", '{"a": 1}': "missing_key", '{"props": null}': "bad_shape",
+    '{"props": {"pageProps": []}}': "bad_shape", '{"props": {"pageProps": {}}}': "missing_key",
+    '{"props": {"pageProps": {"initialApolloState": {}}}}': "missing_key",
+    _state(None): "bad_shape", _state("x"): "bad_shape", _state({}): "no_entity",
+    _state({"__ref": "A"}, A={"subject": "x"}): "no_entity", _state({"q": {"__ref": "A"}}): "missing_key",
+    _state({"q": {"__ref": "A"}}, A=None): "no_entity", _state({"q": {"__ref": "A"}}, A={}): "no_entity",
+    _state({"q": {"__ref": "A"}}, A=""): "no_entity", _state({"q": {"__ref": "A"}}, A="{}"): "bad_shape",
+    _state({"q": {"__ref": "A"}}, A='{"subject": "x"}'): "bad_shape", _state({"q": {"__ref": "A"}}, A=[]): "no_entity",
+    _state({"q": {"__ref": "A"}}, A=[{}]): "bad_shape", _state({"q": {"__ref": "A"}}, A=0): "no_entity",
+    _state({"q": {"__ref": "A"}}, A=7): "bad_shape",
+    _state({"q": {"__ref": "A"}}, A={"subject": None, "phone": 46.50, "email": {"a": [1]}, "categoryName": "[1]"}): "ok",
+    _state({"q": {"__ref": "A"}}, A={"subject": "", "corpName": " x ", "categoryName": ["b", None, 2]}): "ok",
+}
+
+
+def test_odd_embedded_documents(spark):
+    rows = [(i, "u", "job_page", (text is not None, text)) for i, text in enumerate(ODD_DOCUMENTS)]
+    checked = extract.embedded_json(spark.createDataFrame(
+        rows, "capture_id long, url string, page_type string, page struct<has_data: boolean, data_text: string>"))
+    status = {r.capture_id: r.parse_status for r in checked.collect()}
+    assert [status[i] for i in range(len(rows))] == list(ODD_DOCUMENTS.values())
+    jobs = extract.project_job(checked).select("title", "company", "phone", "email", "category").orderBy("capture_id")
+    assert [tuple(r) for r in jobs.collect()] == [
+        (None, None, "46.5", '{"a":[1]}', ["[1]"]), ("", " x ", None, None, ["b", "2"])]
+
+
 def _empty_doc(payload):
     try:
         return not json.loads(payload)

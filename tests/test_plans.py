@@ -39,6 +39,13 @@ def test_page_bodies_never_cross_a_keyed_shuffle(spark, small_dir, job):
     assert len(python_nodes) <= 1
 
 
+def test_embedded_documents_are_read_once_per_purpose(spark, small_dir):
+    """The state, the root query, and the entity once for its texts and once for its list."""
+    text = plan_text(pages.project_job(spark, small_dir))
+    assert text.count("from_json(") == 4
+    assert text.count("VariantExpressionEvalUtils.parseJson(") == 1
+
+
 def test_ledger_fold_is_one_aggregate(spark, small_dir):
     text = plan_text(ledger.fold_visit_ledger(spark, small_dir))
     assert text.count("Exchange hashpartitioning(fingerprint") == 1
