op10_language: count short texts together, look up all languages at once

Symptom: identifying languages took 228 CPU seconds per GB of documents, 207 of them in Python.
Evidence: learning sorted and summed the n-grams of every single text, and each text was looked up in every language's profile separately; in one process learning took some 310 to 360 microseconds a text and identifying 495.
Fix: learning joins short texts of a language before it counts them, and one table holds the places of all profiles. Texts, profiles and scores are the same.
Effect: at 0.6 GB of input CPU 346 -> 268 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2009 -> 1476 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 234 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -9,7 +9,7 @@ whole length if the profile lacks it. The language with the least cost wins.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,8 +30,9 @@ _BITS = 21
 
 
 @lru_cache(maxsize=1)
-def _is_letter() -> np.ndarray:
-    return np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), bool)
+def _letters() -> np.ndarray:
+    """Each code point that is a letter, and 0 for the others."""
+    return np.fromiter((c if chr(c).isalpha() else 0 for c in range(sys.maxunicode + 1)), np.int32)
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,27 +40,27 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return grams, np.bincount(at, counts, len(grams)).astype(np.int64)
 
 
-def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct letter n-grams of a text and their counts.
-
-    Letters are lower-cased; anything else separates words. N-grams of two and
-    three also see the edges of words.
-    """
-    parts, end, text = [], 0, text or ""
+def _pieces(text: str | None) -> Iterator[str]:
+    """The text in lower case, in pieces that end where a word does."""
+    end, text = 0, text or ""
     while end < len(text):
         start, end = end, end + SLICE_CHARS
-        while end < len(text) and text[end].isalpha():  # a slice ends where a word does
+        while end < len(text) and text[end].isalpha():
             end += 1
-        piece = text[start:end].lower().encode("utf-32-le", "surrogatepass")
-        points = np.frombuffer(piece, np.uint32).astype(np.int64)
-        points = np.concatenate([[0], np.where(_is_letter()[points], points, 0), [0]])
-        points = points[np.concatenate([[True], (points[1:] != 0) | (points[:-1] != 0)])]
-        if len(points) < 3:
-            continue
-        pairs = (points[:-1] << _BITS) | points[1:]
-        triples = ((pairs[:-1] << _BITS) | points[2:])[points[1:-1] != 0]
-        grams = np.concatenate([points[points != 0], pairs, triples])
-        parts.append(np.unique(grams, return_counts=True))
+        yield text[start:end].lower()
+
+
+def _count_piece(piece: str) -> tuple[np.ndarray, np.ndarray]:
+    points = np.zeros(len(piece) + 2, np.int64)
+    points[1:-1] = _letters()[np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    letter = points != 0
+    points = points[np.concatenate([[True], letter[1:] | letter[:-1]])]
+    pairs = (points[:-1] << _BITS) | points[1:]
+    triples = ((pairs[:-1] << _BITS) | points[2:])[points[1:-1] != 0]
+    return np.unique(np.concatenate([points[points != 0], pairs, triples]), return_counts=True)
+
+
+def _sum_parts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     if len(parts) == 1:
         return parts[0]
     if not parts:
@@ -67,14 +68,34 @@ def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return _sum_by_key(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
 
 
+def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct letter n-grams of a text in ascending order, and their counts.
+
+    Letters are lower-cased; anything else separates words. N-grams of two and
+    three also see the edges of words.
+    """
+    return _sum_parts([_count_piece(piece) for piece in _pieces(text)])
+
+
+def _count_together(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts. Short texts are joined and counted at once."""
+    parts, joined, chars = [], [], 0
+    for piece in (piece for text in texts for piece in _pieces(text)):
+        if joined and chars + len(piece) > SLICE_CHARS:
+            parts.append(_count_piece("\n".join(joined)))
+            joined, chars = [], 0
+        joined.append(piece)
+        chars += len(piece) + 1
+    return _sum_parts([*parts, _count_piece("\n".join(joined))])
+
+
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found: dict[str, list] = {}
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-            found.setdefault(lang, []).append(count_ngrams(text.as_py()))
-        for lang, parts in found.items():
-            grams, counts = _sum_by_key(np.concatenate([p[0] for p in parts]),
-                                        np.concatenate([p[1] for p in parts]))
+        rows: dict[str, list[int]] = {}
+        for row, lang in enumerate(batch.column("lang").to_pylist()):
+            rows.setdefault(lang, []).append(row)
+        for lang, own in rows.items():
+            grams, counts = _count_together(batch.column("text")[row].as_py() for row in own)
             yield pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(grams),
                                    pa.array(counts)], ["lang", "gram", "n"])
 
@@ -95,24 +116,25 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
 
 
 class _Profiles:
-    """Profiles of all languages, sorted for look-ups."""
+    """Profiles of all languages in one table: a row for each n-gram, a column for each language."""
 
     def __init__(self, profiles: dict[str, np.ndarray]):
         self.names = sorted(profiles)
-        order = [np.argsort(profiles[name]) for name in self.names]
-        self.places = order
-        self.grams = [profiles[name][o] for name, o in zip(self.names, order, strict=True)]
+        self.grams = np.unique(np.concatenate([np.empty(0, np.int64), *profiles.values()]))
+        # The last row is for n-grams that no profile has.
+        self.places = np.full((len(self.grams) + 1, len(self.names)), -1, np.int32)
+        for i, name in enumerate(self.names):
+            self.places[np.searchsorted(self.grams, profiles[name]), i] = np.arange(len(profiles[name]))
 
     def best(self, text: str | None) -> tuple[str, float]:
         grams, counts = count_ngrams(text)
         if not len(grams) or not self.names:
             return UNKNOWN, 0.0
-        own = grams[np.lexsort((grams, -counts))[:PROFILE_SIZE]]
-        places = np.arange(len(own))
-        costs = []
-        for known, at in zip(self.grams, self.places, strict=True):
-            found = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            costs.append(np.where(known[found] == own, np.abs(at[found] - places), PROFILE_SIZE).mean())
+        own = grams[np.argsort(-counts, kind="stable")[:PROFILE_SIZE]]
+        at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
+        places = self.places[np.where(self.grams[at] == own, at, -1)]
+        moved = np.abs(places - np.arange(len(own))[:, None])
+        costs = np.where(places < 0, PROFILE_SIZE, moved).sum(axis=0) / len(own)
         least = int(np.argmin(costs))
         return self.names[least], float(1 - costs[least] / PROFILE_SIZE)
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -358,6 +359,35 @@ def test_long_texts_are_cut_between_words(monkeypatch):
     assert dict(zip(*map(np.ndarray.tolist, language.count_ngrams(text)), strict=True)) == whole
 
 
+def test_short_texts_are_counted_together(monkeypatch):
+    """Counts add up as those of single texts do, in few pieces."""
+    texts = [None, "", "12 .", "Å", "ΟΔΟΣ", "'Α", "e\u0301 \ud800x", "İ 中文", *(prose(i, 30) for i in range(40))]
+    want = Counter()
+    for text in texts:
+        want.update(dict(zip(*map(np.ndarray.tolist, language.count_ngrams(text)), strict=True)))
+    pieces, count = [], language._count_piece
+    monkeypatch.setattr(language, "_count_piece", lambda piece: pieces.append(piece) or count(piece))
+    assert dict(zip(*map(np.ndarray.tolist, language._count_together(texts)), strict=True)) == want
+    assert len(pieces) == 1
+    monkeypatch.setattr(language, "SLICE_CHARS", 500)
+    assert dict(zip(*map(np.ndarray.tolist, language._count_together(texts)), strict=True)) == want
+    assert 1 < len(pieces) - 1 < len(texts)
+
+
+def test_languages_by_places_in_the_profiles():
+    """The cost of a language is how far its n-grams are out of place, on average."""
+    profiles = {"b": np.array([ord("y"), ord("x")]), "a": np.array([ord("x")]), "c": np.array([ord("q")])}
+    known = language._Profiles(profiles)
+    grams, counts = language.count_ngrams("xxy")
+    own = sorted(grams.tolist(), key=lambda gram: (-counts[grams.tolist().index(gram)], gram))
+    costs = {name: sum(abs(list(profile).index(gram) - place) if gram in profile else language.PROFILE_SIZE
+                       for place, gram in enumerate(own)) / len(own) for name, profile in profiles.items()}
+    least = min(sorted(costs), key=costs.get)
+    assert known.best("xxy") == (least, 1 - costs[least] / language.PROFILE_SIZE)
+    assert known.best("z") == ("a", 0.0)
+    assert known.best("1 2") == known.best(None) == language._Profiles({}).best("x") == (language.UNKNOWN, 0.0)
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     for result in (near_duplicates(none), find_secrets(none), find_repeats(none),
