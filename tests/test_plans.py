@@ -58,6 +58,15 @@ def test_cleaning_needs_one_shuffle(spark, small_dir):
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
+def test_cleaning_shuffles_no_derived_columns(spark, small_dir):
+    """Contacts and the processing time are added once one copy of a record is left."""
+    plan = cleaning.clean_jobs(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Aggregate [record_id", maxsplit=1)
+    assert "Phones: " in above and "processed_date" in above
+    assert "Phones: " not in below and "processed_date" not in below
+    assert plan.count("regexp_extract_all(") == 2  # one search for addresses, one for phone numbers
+
+
 def test_broadcast_only_within_the_checked_bound(spark):
     from listingflow.operators.joins import broadcast_if_small
     left = spark.range(0, 50).withColumnRenamed("id", "k")

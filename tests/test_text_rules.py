@@ -169,6 +169,22 @@ def test_cleaning_golden_rows(spark):
     assert valid == {1}
 
 
+def test_cleaning_keeps_one_copy_of_a_repeated_record(spark):
+    """With and without copies a record is cleaned alike, whatever its description holds."""
+    descriptions = [None, [], [None], [""], [" ", " Ring 070-123 45 67 "], ["Mail A@b.se", None, "+46 (8) 123 456 78"]]
+    wanted = [None, None, None, None, "Phones: 070-123 45 67", "Email: a@b.se\nPhones: +46 (8) 123 456 78"]
+    rows = [(i, None, d) for i, d in enumerate(descriptions)]
+    columns = [f"cast(null as string) {c}" for c in (
+        "url", "title", "company", "location", "phone", "email", "job_type", "published_date", "apply_date")]
+    df = spark.createDataFrame(rows + rows[::2], "record_id long, batch_id int, description array<string>").selectExpr(
+        "*", "cast(null as array<string>) category", *columns)
+    once = clean_ops.clean_jobs(df, AS_OF, one_per="record_id")
+    assert [r.additional_contacts for r in once.orderBy("record_id").collect()] == wanted
+    every = clean_ops.clean_jobs(df, AS_OF)
+    assert every.columns == once.columns and every.count() == 9
+    assert set(every.collect()) == set(once.collect())
+
+
 def test_email_search_edge_texts(spark):
     from listingflow.functions import contacts
     texts = [(None,), ("",), ("no address here",), ("@",), ("mail a@b.se, or c.d@e-f.example.com!",),
